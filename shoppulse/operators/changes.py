@@ -32,13 +32,13 @@ def route_changes(entries: DataFrame, rules=CHANGE_RULES, database: str = "shopd
             .where(F.col("topic").isNotNull()))
 
 
-def flatten_changes(routed: DataFrame) -> DataFrame:
+def flatten_changes(routed: DataFrame, drop_copies: bool = True) -> DataFrame:
     """One JSON message per changed row: the after-image as an object of strings.
 
     A re-fetched batch repeats entries under the same ``entry_id``; those copies
     are identical, so one per id is kept (a partially aggregated ``first``).
     """
-    once = routed.dropDuplicates(["entry_id"])
+    once = routed.dropDuplicates(["entry_id"]) if drop_copies else routed
     return (once.select("entry_id", "topic", "executed_at", F.posexplode("rows").alias("row_index", "r"))
             .select("entry_id", F.col("row_index").cast("int").alias("row_index"), "topic", "executed_at",
                     object_from_pairs(F.col("r")).alias("value")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.numbers import cents
 from shoppulse.functions.time import parse_date_text
+from shoppulse.operators.users import users_as_of
 
 MAX_GAP_SECONDS = 180
 
@@ -86,6 +87,29 @@ def sale_detail(lines: DataFrame, orders: DataFrame, users: DataFrame,
     return enrich_with_users(join_lines_to_orders(lines, orders, max_gap_seconds), users)
 
 
+def enrich_at_arrival(matched: DataFrame, versions: DataFrame, missing_age: int = 0) -> DataFrame:
+    """Enrich matched rows with the user version known when the row could form.
+
+    ``matched`` carries ``user_id`` and ``as_of`` (the later arrival of its line
+    and order); the version with the greatest (arrived_at, partition, offset)
+    among those arrived by then is used. Later versions never apply.
+    """
+    known = (users_as_of(versions, matched.select("user_id", "as_of").distinct())
+             .withColumn("_found", F.lit(True)))
+    return (matched.join(known, ["user_id", "as_of"], "left")
+            .withColumnRenamed("gender", "user_gender")
+            .withColumn("user_age", F.when(F.col("_found").isNull(), F.lit(missing_age))
+                        .otherwise(user_age("dt", F.col("birthday"))))
+            .drop("_found", "birthday"))
+
+
+def sale_detail_at_arrival(lines: DataFrame, orders: DataFrame, versions: DataFrame,
+                           max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
+    """Sale rows whose user columns are the version known at the later arrival."""
+    matched = join_lines_to_orders(lines, orders, max_gap_seconds).withColumnRenamed("joined_at", "as_of")
+    return enrich_at_arrival(matched, versions).select(*SALE_COLUMNS)
+
+
 def unmatched_order_lines(lines: DataFrame, orders: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
     """Usable line ids that the sale join loses, with the reason and the closest gap."""
     l, o = sale_lines(lines), sale_orders(orders).select("o_id", "o_at")

@@ -33,3 +33,19 @@ def latest_users(users: DataFrame, as_of=None) -> DataFrame:
     latest = F.max(F.struct("arrived_at", "topic_partition", "topic_offset", *rest)).alias("u")
     return (rows.groupBy("id").agg(latest)
             .select("id", *[F.col("u")[c].alias(c) for c in rest], F.col("u")["arrived_at"].alias("arrived_at")))
+
+
+def users_as_of(versions: DataFrame, probes: DataFrame) -> DataFrame:
+    """For each (user_id, as_of) probe, the user version current at that instant.
+
+    An equi-join on the id with ``arrived_at <= as_of``, then the greatest
+    (arrived_at, partition, offset) per probe; versions per id are few.
+    """
+    v = versions.where(usable_user(versions)).select(
+        F.col("id").alias("v_id"), "arrived_at", "topic_partition", "topic_offset", "gender", "user_level",
+        "birthday")
+    joined = probes.join(v, (probes["user_id"] == v["v_id"]) & (v["arrived_at"] <= probes["as_of"]))
+    best = F.max(F.struct("arrived_at", "topic_partition", "topic_offset", "gender", "user_level", "birthday"))
+    return (joined.groupBy("user_id", "as_of").agg(best.alias("b"))
+            .select("user_id", "as_of", F.col("b")["gender"].alias("gender"),
+                    F.col("b")["user_level"].alias("user_level"), F.col("b")["birthday"].alias("birthday")))
