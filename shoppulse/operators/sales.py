@@ -56,6 +56,40 @@ def join_lines_to_orders(lines: DataFrame, orders: DataFrame, max_gap_seconds: i
                     F.greatest(F.col("b")["l_at"], F.col("b")["o_at"]).alias("joined_at")))
 
 
+def join_lines_to_orders_buffered(lines: DataFrame, orders: DataFrame,
+                                  expiry_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
+    """Order lines joined the way an external buffer with renewing expiry joins them.
+
+    A line that arrives before its order waits in a per-order buffer whose expiry
+    is renewed by every further line, so the buffer survives as long as lines keep
+    arriving less than ``expiry_seconds`` apart: a chain of lines is a session
+    with that gap. Early lines match when their session is still open (last line
+    plus the expiry) when the order arrives. An order waits ``expiry_seconds``
+    for later lines. Sessions are numbered with window functions per order id,
+    whose lines are few.
+    """
+    l, o = sale_lines(lines), sale_orders(orders)
+    by_order = Window.partitionBy("order_id").orderBy("l_at", "l_tp", "l_to")
+    gap = F.unix_micros("l_at") - F.unix_micros(F.lag("l_at").over(by_order))
+    chained = (l.withColumn("_new", F.when(gap.isNull() | (gap > expiry_seconds * 1_000_000), 1).otherwise(0))
+               .withColumn("_session", F.sum("_new").over(by_order)))
+    session = Window.partitionBy("order_id", "_session")
+    l2 = chained.withColumn("_open_until", F.max("l_at").over(session) + F.expr(f"INTERVAL {expiry_seconds} SECONDS"))
+    late = (l2["l_at"] >= o["o_at"]) & (_gap_seconds(l2["l_at"], o["o_at"]) <= expiry_seconds)
+    early = (l2["l_at"] < o["o_at"]) & (l2["_open_until"] >= o["o_at"])
+    pairs = l2.join(o, (l2["order_id"] == o["o_id"]) & (late | early))
+    keep = ["order_id", "sku_id", "sku_name", "sku_price", "order_status", "create_time", "user_id", "dt"]
+    best = F.min(F.struct("l_at", "l_tp", "l_to", "o_at", "o_tp", "o_to", *keep)).alias("b")
+    return (pairs.groupBy("order_detail_id").agg(best)
+            .select("order_detail_id", *[F.col("b")[c].alias(c) for c in keep]))
+
+
+def sale_detail_buffered(lines: DataFrame, orders: DataFrame, users: DataFrame,
+                         expiry_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
+    """Sale rows from the renewing-buffer join, enriched with the current users."""
+    return enrich_with_users(join_lines_to_orders_buffered(lines, orders, expiry_seconds), users)
+
+
 def user_age(dt: str, birthday) -> F.Column:
     """Whole days from birthday to dt, divided by 365 and truncated toward zero.
 

@@ -182,6 +182,10 @@ def sale_detail(spark: SparkSession, base: str) -> DataFrame:
     return sales.sale_detail(_lines(spark, base), _orders(spark, base), user_dimension(spark, base))
 
 
+def sale_detail_buffered_join(spark: SparkSession, base: str) -> DataFrame:
+    return sales.sale_detail_buffered(_lines(spark, base), _orders(spark, base), user_dimension(spark, base))
+
+
 def unmatched_order_lines(spark: SparkSession, base: str) -> DataFrame:
     return sales.unmatched_order_lines(_lines(spark, base), _orders(spark, base))
 
