@@ -22,6 +22,20 @@ def is_object(body: Column | str) -> Column:
     return object_keys(body).isNotNull()
 
 
+def may_contain(body: Column | str, *texts: str) -> Column:
+    """Cheap pre-check before a JSON parse: the body could hold all of ``texts``.
+
+    A key or string named in the JSON text appears verbatim unless it is written
+    with ``\\u`` escapes, so bodies with an escape always pass. Substring tests
+    cost far less than parsing a multi-kilobyte body.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    cond = F.lit(True)
+    for text in texts:
+        cond = cond & body.contains(text)
+    return body.contains("\\u") | cond
+
+
 def has_key(keys: Column, key: str) -> Column:
     return F.coalesce(F.array_contains(keys, key), F.lit(False))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse import schemas
-from shoppulse.functions.json import has_key, json_int, object_keys, parsed_once
+from shoppulse.functions.json import has_key, json_int, may_contain, object_keys, parsed_once
 from shoppulse.functions.time import local_date, local_hour
 
 # Top-level key of a log and the topic that receives it.
@@ -59,7 +59,7 @@ def parse_startups(logs: DataFrame, offset_hours: int = 8) -> DataFrame:
     date and hour of ``ts`` read as epoch milliseconds. Nothing is dropped.
     """
     j = F.col("j")
-    parsed = (logs.where(has_key(object_keys("body"), "start"))
+    parsed = (logs.where(may_contain("body", '"start"') & has_key(object_keys("body"), "start"))
               .select("log_id", F.from_json("body", schemas.STARTUP_BODY).alias("j")))
     ts = json_int(j["ts"])
     return parsed_once(parsed.select(
@@ -77,11 +77,15 @@ def parse_startups(logs: DataFrame, offset_hours: int = 8) -> DataFrame:
     ))
 
 
-def parse_action_logs(logs: DataFrame) -> DataFrame:
-    """One row per JSON-object log with its device, user, time and ``actions`` list."""
+def parse_action_logs(logs: DataFrame, must_contain: tuple[str, ...] = ('"actions"',)) -> DataFrame:
+    """JSON-object logs that may carry an ``actions`` list, with device, user and time.
+
+    Bodies whose text cannot hold the key (or all of ``must_contain``) are
+    skipped before parsing; such a log would have a null list anyway.
+    """
     j = F.col("j")
     return parsed_once(
-        logs.where(object_keys("body").isNotNull())
+        logs.where(may_contain("body", *must_contain) & object_keys("body").isNotNull())
         .select("log_id", "received_at", F.from_json("body", schemas.ACTIONS_BODY).alias("j"))
         .select("log_id", "received_at",
                 j["common"]["mid"].alias("mid"),

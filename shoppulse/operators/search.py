@@ -104,13 +104,11 @@ AGE_BANDS = (("age_20_29", (20, 29)), ("age_30_up", (30, None)), ("age_under_20"
 def sale_search_summary(hits: DataFrame, male_value: str = "M") -> DataFrame:
     """Hit count, gender shares among the two top gender values, and age band shares.
 
-    Of the two most frequent gender values, ``male_value`` counts as male and the
-    other as female. Shares are percents of their group's total, null for none.
+    Of the two most frequent gender values (ties by value), ``male_value`` counts
+    as male and the other as female. Shares are percents of their group's total,
+    null for none. One pass over the hits: counts per gender value (a handful of
+    rows) are reduced to the single summary row.
     """
-    top2 = terms_facet(hits, "user_gender", 2)
-    male = top2.select(F.coalesce(F.sum(F.when(F.col("term") == male_value, F.col("doc_count"))), F.lit(0))).scalar()
-    female = top2.select(F.coalesce(F.sum(F.when(F.col("term") != male_value, F.col("doc_count"))),
-                                    F.lit(0))).scalar()
     age = F.col("user_age")
     band_counts = []
     for name, (lo, hi) in AGE_BANDS:
@@ -119,17 +117,26 @@ def sale_search_summary(hits: DataFrame, male_value: str = "M") -> DataFrame:
             cond = cond & (age >= lo)
         if hi is not None:
             cond = cond & (age <= hi)
-        band_counts.append(F.count_if(cond).alias(f"{name}_count"))
-    base = hits.agg(F.count(F.lit(1)).alias("total"), *band_counts)
-    ages_total = sum((F.col(f"{n}_count") for n, _ in AGE_BANDS), F.lit(0))
-    out = base.select(
-        "total",
-        male.cast("bigint").alias("male_count"), female.cast("bigint").alias("female_count"),
-        *[F.col(f"{n}_count") for n, _ in AGE_BANDS], ages_total.alias("_ages"))
+        band_counts.append(F.count_if(cond).alias(name))
+    per_gender = hits.groupBy("user_gender").agg(F.count(F.lit(1)).alias("n"), *band_counts)
+    ranked = F.sort_array(F.collect_list(F.when(
+        F.col("user_gender").isNotNull(),
+        F.struct((-F.col("n")).alias("neg"), F.col("user_gender").alias("g"), F.col("n").alias("n")))))
+    summary = per_gender.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
+                             *[F.coalesce(F.sum(n), F.lit(0)).alias(f"{n}_count") for n, _ in AGE_BANDS],
+                             F.slice(ranked, 1, 2).alias("top2"))
+    male = F.aggregate("top2", F.lit(0).cast("bigint"),
+                       lambda acc, x: acc + F.when(x["g"] == male_value, x["n"]).otherwise(0))
+    female = F.aggregate("top2", F.lit(0).cast("bigint"),
+                         lambda acc, x: acc + F.when(x["g"] != male_value, x["n"]).otherwise(0))
+    out = summary.select(F.col("total").cast("bigint").alias("total"), male.alias("male_count"),
+                         female.alias("female_count"),
+                         *[F.col(f"{n}_count").cast("bigint").alias(f"{n}_count") for n, _ in AGE_BANDS])
     genders = F.col("male_count") + F.col("female_count")
+    ages = sum((F.col(f"{n}_count") for n, _ in AGE_BANDS), F.lit(0))
     return out.select(
         "total", "male_count", "female_count",
         percent_text(F.col("male_count"), genders).alias("male_share"),
         percent_text(F.col("female_count"), genders).alias("female_share"),
         *[F.col(f"{n}_count") for n, _ in AGE_BANDS],
-        *[percent_text(F.col(f"{n}_count"), F.col("_ages")).alias(f"{n}_share") for n, _ in AGE_BANDS])
+        *[percent_text(F.col(f"{n}_count"), ages).alias(f"{n}_share") for n, _ in AGE_BANDS])

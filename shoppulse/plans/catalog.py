@@ -99,24 +99,28 @@ def approx_top_favored_items(spark: SparkSession, base: str, k: int = 20) -> Dat
     return counts.orderBy(F.desc("favors_est"), F.asc("item")).limit(k)
 
 
-def _usable_actions(spark, base, by_arrival=False):
-    return alerts.usable_action_logs(logs.parse_action_logs(_app_logs(spark, base)), by_arrival)
+def _usable_actions(spark, base, by_arrival=False, seeds_only=False):
+    """Usable action logs; with ``seeds_only`` just those whose text names the trigger."""
+    needles = ('"actions"', alerts.TRIGGER_ACTION) if seeds_only else ('"actions"',)
+    return alerts.usable_action_logs(logs.parse_action_logs(_app_logs(spark, base), needles), by_arrival)
 
 
 def suspect_device_users(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.suspect_device_users(_usable_actions(spark, base))
+    return alerts.suspect_device_users(_usable_actions(spark, base), seeds=_usable_actions(spark, base, seeds_only=True))
 
 
 def alert_windows(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.alert_windows(_usable_actions(spark, base))
+    return alerts.alert_windows(_usable_actions(spark, base, seeds_only=True))
 
 
 def shared_device_alerts(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.shared_device_alerts(_usable_actions(spark, base))
+    return alerts.shared_device_alerts(_usable_actions(spark, base),
+                                       seeds=_usable_actions(spark, base, seeds_only=True))
 
 
 def shared_device_alerts_by_arrival(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.shared_device_alerts(_usable_actions(spark, base, by_arrival=True))
+    return alerts.shared_device_alerts(_usable_actions(spark, base, by_arrival=True),
+                                       seeds=_usable_actions(spark, base, by_arrival=True, seeds_only=True))
 
 
 def alerts_by_day(spark: SparkSession, base: str) -> DataFrame:
