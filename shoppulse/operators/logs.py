@@ -91,7 +91,7 @@ def parse_action_logs(logs: DataFrame, must_contain: tuple[str, ...] = ('"action
                 j["common"]["mid"].alias("mid"),
                 json_int(j["common"]["uid"]).alias("uid"),
                 json_int(j["ts"]).alias("log_ts"),
-                j["actions"].alias("actions")))
+                F.transform(j["actions"], lambda e: F.from_json(e, schemas.LOG_ACTION)).alias("actions")))
 
 
 def parse_actions(logs: DataFrame) -> DataFrame:

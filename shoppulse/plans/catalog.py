@@ -21,7 +21,7 @@ SEARCH_KEYWORD = "red widget"
 RANKED_KEYWORD = "Rosé gold"
 EMP_QUERY = "shopping hiking"
 GMV_GROUP = "gmv_app"
-USERS_AS_OF = "2024-03-06 16:00:00"  # 2024-03-07 00:00 in UTC+8, as a UTC instant
+USERS_AS_OF = "2024-03-06T16:00:00Z"  # 2024-03-07 00:00 in UTC+8
 
 
 def _app_logs(spark, base):

@@ -55,7 +55,9 @@ LOG_START = _struct(*[(k, S) for k in ("entry", "loading_time", "open_ad_id", "o
 LOG_ACTION = _struct(("action_id", S), ("item", S), ("item_type", S), ("ts", S))
 
 STARTUP_BODY = _struct(("common", LOG_COMMON), ("start", LOG_START), ("ts", S))
-ACTIONS_BODY = _struct(("common", LOG_COMMON), ("actions", T.ArrayType(LOG_ACTION)), ("ts", S))
+# Actions are read as raw element texts and parsed one by one, so a malformed
+# element does not discard the rest of its list.
+ACTIONS_BODY = _struct(("common", LOG_COMMON), ("actions", T.ArrayType(S)), ("ts", S))
 COMMON_BODY = _struct(("common", LOG_COMMON), ("ts", S))
 
 ORDER_FIELDS = ("id", "province_id", "consignee", "order_comment", "consignee_tel", "order_status",
