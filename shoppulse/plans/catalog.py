@@ -54,6 +54,12 @@ def log_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return logs.log_delay_quantiles(_app_logs(spark, base))
 
 
+def startup_log_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Start-up logs the daily active table cannot key: no usable device or time."""
+    return activity.startup_rejects(logs.parse_startups(_app_logs(spark, base))).select(
+        "log_id", "reason", "mid", "ts")
+
+
 def daily_active_devices(spark: SparkSession, base: str) -> DataFrame:
     return activity.first_startups(logs.parse_startups(_app_logs(spark, base)))
 
@@ -157,6 +163,12 @@ def order_message_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return orders.order_message_duplicates(read_table(spark, base, "order_msgs"))
 
 
+def order_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Order messages left out of order value, with their verdict."""
+    return orders.order_rejects(_orders(spark, base)).select(
+        "topic_partition", "topic_offset", "arrived_at", "id", "create_time", "verdict")
+
+
 def hourly_order_value(spark: SparkSession, base: str) -> DataFrame:
     return orders.hourly_order_value(_orders(spark, base))
 
