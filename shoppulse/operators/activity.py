@@ -92,3 +92,13 @@ def approx_daily_active_devices(startups: DataFrame, rsd: float = 0.01) -> DataF
     """HyperLogLog++ estimate of distinct devices per date (relative std. error ``rsd``)."""
     return (startups.where(usable_startup(startups)).groupBy("log_date")
             .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("devices_est")))
+
+
+def drop_seen_devices(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """Rows whose (log_date, mid) is not recorded yet."""
+    return batch.join(seen.select("log_date", "mid"), ["log_date", "mid"], "left_anti")
+
+
+def extend_seen_devices(seen: DataFrame, batch: DataFrame) -> DataFrame:
+    """Each day's set of seen devices, grown by a batch's devices."""
+    return seen.select("log_date", "mid").unionByName(batch.select("log_date", "mid")).distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,3 +46,36 @@ def from_offsets(messages: DataFrame, offsets: DataFrame, group_id: str, topic:
     joined = messages.join(F.broadcast(stored), "topic_partition", "left")
     return (joined.where(F.col("until_offset").isNull() | (F.col("topic_offset") >= F.col("until_offset")))
             .drop("until_offset"))
+
+
+def kafka_stream(spark: SparkSession, servers: str, topics: list[str], starting: str = "earliest") -> DataFrame:
+    """Subscribe to Kafka topics and return the envelope with the value as text.
+
+    Needs the Kafka connector on the classpath. ``starting`` is ``earliest``,
+    ``latest`` or the JSON of :func:`starting_offsets_json`.
+    """
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+           .option("subscribe", ",".join(topics)).option("startingOffsets", starting).load())
+    return raw.select("topic", F.col("partition").alias("topic_partition"), F.col("offset").alias("topic_offset"),
+                      F.col("timestamp").alias("arrived_at"), F.col("value").cast("string").alias("value"))
+
+
+def starting_offsets_json(offsets: DataFrame, group_id: str) -> str:
+    """Kafka ``startingOffsets`` JSON for a group's stored offsets.
+
+    One row per (topic, partition), so the collected table is bounded by the
+    number of partitions. Partitions without a stored offset are left out and
+    start from the earliest message.
+    """
+    stored = (offsets.where(F.col("group_id") == group_id).groupBy("topic", "topic_partition")
+              .agg(F.max("until_offset").alias("until_offset")).collect())
+    by_topic: dict[str, dict[str, int]] = {}
+    for row in stored:
+        by_topic.setdefault(row["topic"], {})[str(row["topic_partition"])] = int(row["until_offset"])
+    return json.dumps(by_topic)
+
+
+def write_kafka(messages: DataFrame, servers: str, checkpoint: str):
+    """Stream ``topic`` / ``value`` rows to Kafka without a key (needs the connector)."""
+    return (messages.select("topic", F.col("value").cast("string").alias("value")).writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", servers).option("checkpointLocation", checkpoint).start())
