@@ -1,5 +1,6 @@
 """Queries checked against straightforward Python re-computations at sf0.01."""
 
+import json
 import math
 from collections import Counter, defaultdict
 
@@ -134,3 +135,46 @@ def test_top_favored_items_within_tolerance(spark, sf001):
     assert all(abs(v - exact[k]) <= 0.001 * total for k, v in got.items())
     assert all(k in got for k, v in exact.items() if v > twentieth + 0.002 * total)
     assert all(exact[k] >= twentieth - 0.002 * total for k in got)
+
+
+def test_change_capture_round_trip(spark, sf001):
+    topics = {("order_info", "INSERT"): "ORDER_INFO", ("order_detail", "INSERT"): "ORDER_DETAIL",
+              ("user_info", "INSERT"): "USER_INFO", ("user_info", "UPDATE"): "USER_INFO"}
+    want = {}
+    for e in read_table(spark, sf001, "binlog_entries").collect():
+        topic = topics.get((e.table_name, e.op))
+        if e.entry_type != "ROWDATA" or e.database_name != "shopdb" or topic is None:
+            continue
+        for i, row in enumerate(e.rows):
+            obj = {}
+            for pair in row:
+                if pair.name is not None:
+                    obj.pop(pair.name, None)
+                    obj[pair.name] = pair.value
+            want[(e.entry_id, i)] = (topic, obj)
+    got = {(r.entry_id, r.row_index): (r.topic, json.loads(r.value))
+           for r in catalog.capture_db_changes(spark, sf001).collect()}
+    assert got == want
+    inserts = {k for k, v in want.items() if v[0] == "ORDER_INFO"}
+    assert {(r.entry_id, r.row_index) for r in catalog.capture_order_inserts(spark, sf001).collect()} == inserts
+
+
+def test_amount_percentiles_within_one_percent(spark, sf001):
+    amounts = defaultdict(list)
+    for r in catalog.orders_parsed(spark, sf001).collect():
+        if r.verdict == "ok":
+            amounts[r.create_date].append(float(r.total_amount))
+    for r in catalog.order_amount_quantiles(spark, sf001).collect():
+        values = sorted(amounts[r.create_date])
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            exact = values[max(math.ceil(q * len(values)) - 1, 0)]
+            assert abs(got - exact) <= 0.01 * abs(exact)
+
+
+def test_age_facet_counts(spark, sf001):
+    sales = [r for r in catalog.sale_detail(spark, sf001).collect() if r.dt == "2024-03-06"]
+    scores = bm25([r.sku_name for r in sales], "red widget")
+    ages = Counter(r.user_age for r, s in zip(sales, scores) if s is not None and r.user_age is not None)
+    want = sorted(ages.items(), key=lambda kv: (-kv[1], kv[0]))[:150]
+    got = [(r.age, r.doc_count) for r in catalog.sale_age_facet(spark, sf001).orderBy("rank").collect()]
+    assert got == want

@@ -179,3 +179,16 @@ def test_change_capture_keeps_last_name_and_drops_copies(spark):
     df = spark.createDataFrame([entry, entry, other, staging], schemas.BINLOG_ENTRIES)
     got = changes.capture_db_changes(df).collect()
     assert len(got) == 1 and json.loads(got[0].value) == {"id": "2", "note": None}
+
+
+def test_renewing_buffer_keeps_chained_early_lines(spark):
+    o = orders.parse_orders(topic(spark, [{"id": "1", "user_id": "7", "create_time": "2024-01-31 10:00:00"}],
+                                  start=T0 + dt.timedelta(seconds=1000)))
+    # lines 250 s and 100 s before the order (one chain) and one 200 s after it
+    gaps = [750, 900, 1200]
+    ln = orders.parse_order_lines(topic(spark, [{"id": str(20 + i), "order_id": "1"} for i in range(3)], gaps=gaps))
+    u = users.latest_users(orders.parse_users(topic(spark, [{"id": "7", "gender": "F"}])))
+    got = sorted(r.order_detail_id for r in sales.sale_detail_buffered(ln, o, u).collect())
+    assert got == ["20", "21"]
+    strict = sorted(r.order_detail_id for r in sales.sale_detail(ln, o, u).collect())
+    assert strict == ["21"]
