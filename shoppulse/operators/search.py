@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shoppulse.functions.numbers import percent_text
 from shoppulse.functions.text import tokens
 from shoppulse.operators.ranking import global_row_number
+from shoppulse.session import pin
 
 K1 = 1.2
 B = 0.75
@@ -35,7 +36,9 @@ def score_rows(rows: DataFrame, text_col: str, query: str, k1: float = K1, b: fl
     """All scanned rows with ``score`` and ``is_hit`` (shares a token with the query)."""
     spark = rows.sparkSession
     qts = query_tokens(spark, query)
-    scanned = rows.withColumn("_tok", tokens(text_col))
+    # Statistics and scores both read the scanned rows; pin them so an expensive
+    # input (such as the sale join) is computed once.
+    scanned = pin(rows.withColumn("_tok", tokens(text_col)))
     tf = {t: _term_frequency(F.col("_tok"), t) for t in qts}
     stats_cols = [F.count(F.lit(1)).alias("N"), F.avg(F.size("_tok")).alias("avgdl")]
     stats_cols += [F.count_if(F.array_contains("_tok", t)).alias(f"n{i}") for i, t in enumerate(qts)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoppulse.operators import (activity, alerts, changes, documents, employees, graph, logs, offsets, orders,
                                  sales, search, users, words)
 from shoppulse.plans import reports
+from shoppulse.session import pin
 from shoppulse.sources.tables import read_table
 from shoppulse.sources.topics import TOPIC_TABLES, from_offsets, read_topics
 
@@ -106,13 +107,16 @@ def approx_top_favored_items(spark: SparkSession, base: str, k: int = 20) -> Dat
 
 
 def _usable_actions(spark, base, by_arrival=False, seeds_only=False):
-    """Usable action logs; with ``seeds_only`` just those whose text names the trigger."""
+    """Usable action logs, parsed once and pinned: the alert rule reads them
+    several times, and each re-read would otherwise rescan every log body.
+    With ``seeds_only`` just the logs whose text names the trigger (one pass)."""
     needles = ('"actions"', alerts.TRIGGER_ACTION) if seeds_only else ('"actions"',)
-    return alerts.usable_action_logs(logs.parse_action_logs(_app_logs(spark, base), needles), by_arrival)
+    usable = alerts.usable_action_logs(logs.parse_action_logs(_app_logs(spark, base), needles), by_arrival)
+    return usable if seeds_only else pin(usable)
 
 
 def suspect_device_users(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.suspect_device_users(_usable_actions(spark, base), seeds=_usable_actions(spark, base, seeds_only=True))
+    return alerts.suspect_device_users(_usable_actions(spark, base))
 
 
 def alert_windows(spark: SparkSession, base: str) -> DataFrame:
@@ -120,13 +124,11 @@ def alert_windows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def shared_device_alerts(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.shared_device_alerts(_usable_actions(spark, base),
-                                       seeds=_usable_actions(spark, base, seeds_only=True))
+    return alerts.shared_device_alerts(_usable_actions(spark, base))
 
 
 def shared_device_alerts_by_arrival(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.shared_device_alerts(_usable_actions(spark, base, by_arrival=True),
-                                       seeds=_usable_actions(spark, base, by_arrival=True, seeds_only=True))
+    return alerts.shared_device_alerts(_usable_actions(spark, base, by_arrival=True))
 
 
 def alerts_by_day(spark: SparkSession, base: str) -> DataFrame:

@@ -52,3 +52,14 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared working folder."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def pin(df):
+    """Materialize ``df`` once in the shared folder and cut its lineage.
+
+    Used where a plan would otherwise recompute an expensive input several
+    times (each recomputation a fresh scan of the largest table). A reliable
+    checkpoint survives the loss of executors, unlike cached blocks.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
