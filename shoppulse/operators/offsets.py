@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoppulse.session import pin
+
 
 def offset_ranges(messages: DataFrame) -> DataFrame:
     """Per topic partition: first offset, exclusive end offset, count and arrival span."""
@@ -21,10 +23,11 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
 
     Both inputs are reduced to one row per (topic, partition) or (group, topic,
     partition) before they meet, so the join is between two small tables whose
-    size grows with partitions, not with messages.
+    size grows with partitions, not with messages. The per-partition ranges are
+    pinned, so the topics are scanned once.
     """
-    ranges = (offset_ranges(messages)
-              .select("topic", "topic_partition", "from_offset", F.col("until_offset").alias("end_offset")))
+    ranges = pin(offset_ranges(messages)
+                 .select("topic", "topic_partition", "from_offset", F.col("until_offset").alias("end_offset")))
     committed = (offsets.groupBy("group_id", "topic", "topic_partition")
                  .agg(F.max("until_offset").alias("committed")))
     groups = committed.select("group_id", "topic").distinct()

@@ -159,16 +159,24 @@ def unmatched_order_lines(lines: DataFrame, orders: DataFrame, max_gap_seconds:
 
 
 def orders_lines_full_outer(lines: DataFrame, order_messages_parsed: DataFrame) -> DataFrame:
-    """Every order with its lines, orders without lines and lines without orders."""
+    """Every order with its lines, orders without lines and lines without orders.
+
+    Lines without an order id can never match; they bypass the join, so a
+    flood of them cannot pile onto the one reducer that null keys hash to.
+    """
     orders = (order_messages_parsed.where(F.col("verdict") != "bad_json")
               .where(F.col("id").isNotNull() & (F.col("id") != ""))
               .select(F.col("id").alias("o_id")).distinct())
     ls = (lines.where(F.col("id").isNotNull() & (F.col("id") != ""))
           .select(F.col("id").alias("order_detail_id"), F.col("order_id").alias("l_order_id")).distinct())
-    joined = ls.join(orders, ls["l_order_id"] == orders["o_id"], "full_outer")
+    keyed = ls.where(F.col("l_order_id").isNotNull())
+    joined = keyed.join(orders, keyed["l_order_id"] == orders["o_id"], "full_outer")
     side = (F.when(F.col("o_id").isNull(), "line_only")
             .when(F.col("order_detail_id").isNull(), "order_only").otherwise("both"))
-    return joined.select(F.coalesce("o_id", "l_order_id").alias("order_id"), "order_detail_id", side.alias("side"))
+    paired = joined.select(F.coalesce("o_id", "l_order_id").alias("order_id"), "order_detail_id", side.alias("side"))
+    orphans = ls.where(F.col("l_order_id").isNull()).select(
+        F.col("l_order_id").alias("order_id"), "order_detail_id", F.lit("line_only").alias("side"))
+    return paired.unionByName(orphans)
 
 
 def top_skus_by_revenue(lines: DataFrame, orders: DataFrame, k: int = 10) -> DataFrame:

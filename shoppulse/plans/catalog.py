@@ -254,7 +254,8 @@ def capture_order_inserts(spark: SparkSession, base: str) -> DataFrame:
 # --- dashboards and search ---------------------------------------------------------
 
 def realtime_total_report(spark: SparkSession, base: str, day: str = REPORT_DATE) -> DataFrame:
-    return reports.realtime_total(daily_active_devices(spark, base), hourly_order_value(spark, base), day)
+    daily = pin(daily_active_devices(spark, base))  # read twice: active and new devices
+    return reports.realtime_total(daily, hourly_order_value(spark, base), day)
 
 
 def realtime_hours_dau_report(spark: SparkSession, base: str, day: str = REPORT_DATE) -> DataFrame:
