@@ -158,6 +158,32 @@ def unmatched_order_lines(lines: DataFrame, orders: DataFrame, max_gap_seconds:
                     "min_gap_seconds"))
 
 
+def line_arrival_gaps(lines: DataFrame, orders: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
+    """How far each line's first message arrives from its order's first message.
+
+    One row per band: ``no_order`` (no usable order message), lines more than
+    ``max_gap_seconds`` early, early within the limit, late within the limit
+    (inclusive), and later than that. Sizes the join buffer and the stream's
+    lateness allowance.
+    """
+    first_line = (sale_lines(lines).groupBy("order_detail_id")
+                  .agg(F.min(F.struct("l_at", "l_tp", "l_to", "order_id")).alias("f"))
+                  .select(F.col("f")["order_id"].alias("order_id"), F.col("f")["l_at"].alias("l_at")))
+    first_order = (sale_orders(orders).groupBy("o_id")
+                   .agg(F.min(F.struct("o_at", "o_tp", "o_to")).alias("f"))
+                   .select("o_id", F.col("f")["o_at"].alias("o_at")))
+    gap = (F.unix_micros("l_at") - F.unix_micros("o_at")) / 1_000_000.0
+    band = (F.when(F.col("o_at").isNull(), "no_order")
+            .when(gap < -max_gap_seconds, "early_over_limit")
+            .when(gap < 0, "early")
+            .when(gap <= max_gap_seconds, "late")
+            .otherwise("late_over_limit"))
+    joined = first_line.join(first_order, first_line["order_id"] == first_order["o_id"], "left")
+    return (joined.groupBy(band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.min(gap).alias("min_gap_seconds"),
+                 F.max(gap).alias("max_gap_seconds")))
+
+
 def orders_lines_full_outer(lines: DataFrame, order_messages_parsed: DataFrame) -> DataFrame:
     """Every order with its lines, orders without lines and lines without orders.
 

@@ -208,6 +208,10 @@ def unmatched_order_lines(spark: SparkSession, base: str) -> DataFrame:
     return sales.unmatched_order_lines(_lines(spark, base), _orders(spark, base))
 
 
+def line_arrival_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return sales.line_arrival_gaps(_lines(spark, base), _orders(spark, base))
+
+
 def orders_lines_full_outer(spark: SparkSession, base: str) -> DataFrame:
     return sales.orders_lines_full_outer(_lines(spark, base), _orders(spark, base))
 
