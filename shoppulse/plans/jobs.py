@@ -73,19 +73,23 @@ def sale_detail(spark: SparkSession, order_msgs_path: str, line_msgs_path: str,
 
 def capture_db_changes(spark: SparkSession, entries_path: str, out: str, position: str,
                        order_inserts_only: bool = False) -> None:
-    """Append the messages of entries after the recorded log position, per topic in log order.
+    """Send the messages of entries after the recorded log position, per topic in log order.
 
-    The position (last ``entry_id`` with its log file and offset) is written
-    after the messages, so a rerun resumes right after the entries already sent.
+    Messages land in a folder named after the position the run started from,
+    written whole (overwrite), and the new position (last ``entry_id`` with its
+    log file and offset) is recorded only afterwards. A run that fails in
+    between is rerun from the same position into the same folder, so nothing is
+    sent twice or lost.
     """
     entries = _read(spark, entries_path, schemas.BINLOG_ENTRIES)
     done = read_or_none(spark, position)
-    if done is not None:
-        entries = entries.where(F.col("entry_id") > done.select(F.max("entry_id")).scalar())
+    start = done.select(F.max("entry_id")).first()[0] if done is not None else None
+    if start is not None:
+        entries = entries.where(F.col("entry_id") > start)
     rules = changes.ORDER_INSERTS_ONLY if order_inserts_only else changes.CHANGE_RULES
     messages = changes.flatten_changes(changes.route_changes(entries, rules))
     (messages.repartition("topic").sortWithinPartitions("entry_id", "row_index")
-     .write.mode("append").partitionBy("topic").parquet(out))
+     .write.mode("overwrite").partitionBy("topic").parquet(f"{out}/after_entry={start if start is not None else -1}"))
     reached = entries.agg(F.max(F.struct("entry_id", "log_file", "log_pos")).alias("p")).select("p.*")
     reached.where(F.col("entry_id").isNotNull()).write.mode("append").parquet(position)
 
