@@ -51,3 +51,26 @@ def capture_db_changes(entries: DataFrame, database: str = "shopdb") -> DataFram
 def capture_order_inserts(entries: DataFrame, database: str = "shopdb") -> DataFrame:
     return (flatten_changes(route_changes(entries, ORDER_INSERTS_ONLY, database))
             .select("entry_id", "row_index", "executed_at", "value"))
+
+
+def _field(row, name: str):
+    """Value of the last (name, value) pair called ``name`` in a changed row."""
+    return F.element_at(F.filter(row, lambda p: p["name"] == name), -1)["value"]
+
+
+def order_status_latest(entries: DataFrame, database: str = "shopdb") -> DataFrame:
+    """Current status of every order from its inserts and updates, in log order.
+
+    The last change by (entry_id, row position) wins; re-fetched copies of an
+    entry change nothing. Rows without an order id are skipped.
+    """
+    order_rows = (entries.where((F.col("entry_type") == "ROWDATA") & (F.col("database_name") == database)
+                                & (F.col("table_name") == "order_info") & F.col("op").isin("INSERT", "UPDATE"))
+                  .select("entry_id", "op", "executed_at", F.posexplode("rows").alias("row_index", "r"))
+                  .select("entry_id", "row_index", "op", "executed_at", _field(F.col("r"), "id").alias("id"),
+                          _field(F.col("r"), "order_status").alias("order_status")))
+    latest = F.max(F.struct("entry_id", "row_index", "order_status", "op", "executed_at")).alias("l")
+    return (order_rows.where(F.col("id").isNotNull() & (F.col("id") != ""))
+            .groupBy("id").agg(latest, F.count_distinct("entry_id", "row_index").alias("changes"))
+            .select("id", F.col("l")["order_status"].alias("order_status"), F.col("l")["op"].alias("last_op"),
+                    F.col("l")["executed_at"].alias("changed_at"), "changes"))

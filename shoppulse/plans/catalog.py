@@ -255,6 +255,10 @@ def capture_order_inserts(spark: SparkSession, base: str) -> DataFrame:
     return changes.capture_order_inserts(read_table(spark, base, "binlog_entries"))
 
 
+def order_status_latest(spark: SparkSession, base: str) -> DataFrame:
+    return changes.order_status_latest(read_table(spark, base, "binlog_entries"))
+
+
 # --- dashboards and search ---------------------------------------------------------
 
 def realtime_total_report(spark: SparkSession, base: str, day: str = REPORT_DATE) -> DataFrame:
