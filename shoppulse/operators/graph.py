@@ -21,20 +21,26 @@ def device_user_links(logs: DataFrame) -> DataFrame:
 def device_clusters(links: DataFrame) -> DataFrame:
     """Label every device with the smallest device id of its connected component.
 
-    Labels alternate device -> user -> device, each user taking the smallest
-    label of its devices and each device the smallest label of its users, until
-    no label changes (a number of rounds proportional to the graph's diameter).
-    Both steps are joins plus partially aggregated ``min``; a device shared by
-    many users is split by the adaptive skew-join handling. Each round's labels
-    are checkpointed to the shared folder so lineage stays short.
+    Each round moves labels device -> user -> device (a user takes the smallest
+    label of its devices, a device the smallest label of its users), then
+    shortcuts them: a device also takes its label's own label, which lies in the
+    same component. Propagation alone needs as many rounds as the graph is
+    wide; the shortcut halves chains every round. Rounds stop when no label
+    changes. All steps are joins plus partially aggregated ``min``; a device
+    shared by many users, or a label shared by a large component, is a skewed
+    key that the adaptive skew-join handling splits. Each round's labels are
+    checkpointed to the shared folder so lineage stays short.
     """
     work_dir(links.sparkSession)
     edges = links.select("mid", "uid").checkpoint(eager=True)
     labels = edges.select("mid").distinct().withColumn("label", F.col("mid")).checkpoint(eager=True)
     while True:
-        by_user = (edges.join(labels, "mid").groupBy("uid").agg(F.min("label").alias("label")))
-        relabeled = (edges.join(by_user, "uid").groupBy("mid").agg(F.min("label").alias("label"))
-                     .checkpoint(eager=True))
+        by_user = edges.join(labels, "mid").groupBy("uid").agg(F.min("label").alias("label"))
+        spread = edges.join(by_user, "uid").groupBy("mid").agg(F.min("label").alias("label"))
+        hop = spread.select(F.col("mid").alias("via"), F.col("label").alias("via_label"))
+        shortcut = (spread.join(hop, spread["label"] == hop["via"], "left")
+                    .select("mid", F.least("label", F.coalesce("via_label", "label")).alias("label")))
+        relabeled = shortcut.checkpoint(eager=True)
         changed = (relabeled.join(labels.withColumnRenamed("label", "old"), "mid")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = relabeled
