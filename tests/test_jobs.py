@@ -71,3 +71,23 @@ def test_user_dimension_and_hourly_totals(spark, small):
     totals = spark.read.parquet(gmv_out).withColumn("create_date", F.col("create_date").cast("string"))
     want = catalog.hourly_order_value(spark, small)
     assert canon_rows(totals.select(*want.columns).collect()) == canon_rows(want.collect())
+
+
+def test_employee_and_document_jobs(spark, small):
+    emp_out, rej, docs_out = fresh(), fresh(), fresh()
+    jobs.employee_requests(spark, table(small, "employees"), table(small, "employee_ops"), emp_out, rej)
+    assert canon_rows(spark.read.parquet(emp_out).collect()) == canon_rows(
+        catalog.employee_requests(spark, small).collect())
+    bad = catalog.employee_request_validation(spark, small).where(F.col("verdict") != "ok").count()
+    assert spark.read.parquet(rej).count() == bad
+    jobs.emp_doc_bulk_write(spark, table(small, "emp_docs"), table(small, "emp_doc_ops"), docs_out)
+    assert canon_rows(spark.read.parquet(docs_out).collect()) == canon_rows(
+        catalog.emp_doc_bulk_write(spark, small).collect())
+
+
+def test_order_insert_capture_job(spark, small):
+    out, pos = fresh(), fresh() + "/position"
+    jobs.capture_db_changes(spark, table(small, "binlog_entries"), out, pos, order_inserts_only=True)
+    got = spark.read.parquet(out)
+    assert {r.topic for r in got.select("topic").distinct().collect()} <= {"ORDER_INFO"}
+    assert got.count() == catalog.capture_order_inserts(spark, small).count()
