@@ -74,3 +74,29 @@ def upsert_table(spark: SparkSession, table: str, rows: DataFrame, keys: list[st
     staged = scratch_path(spark, "upsert-table")
     latest_per_key(merged, keys, order, keep).select(*columns).write.mode("overwrite").parquet(staged)
     spark.read.schema(schema).parquet(staged).write.mode("overwrite").parquet(table)
+
+
+def resolve_candidates(spark: SparkSession, path: str, keys: list[str], order: list[str], keep: str = "max",
+                       schema=None) -> DataFrame | None:
+    """The keyed table behind a folder of per-batch candidate rows.
+
+    Streams append each batch's candidates (one folder per batch, rewritten on
+    replay) instead of rewriting the partitions they touch, so a batch costs
+    only its own rows however large the table grows. Readers take the winning
+    row per key; :func:`compact_candidates` folds the batches into one snapshot.
+    """
+    rows = read_or_none(spark, path, schema)
+    if rows is None:
+        return None
+    return latest_per_key(rows.drop("batch_id"), keys, order, keep)
+
+
+def compact_candidates(spark: SparkSession, path: str, out: str, keys: list[str], order: list[str],
+                       keep: str = "max", partition_by: list[str] | None = None) -> None:
+    """Write the resolved table of a candidate folder to ``out`` (a new location)."""
+    resolved = resolve_candidates(spark, path, keys, order, keep)
+    if resolved is not None:
+        writer = resolved.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(out)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from shoppulse import schemas
 from shoppulse.operators import changes, orders, sales, users
-from shoppulse.sinks.tables import read_or_none, upsert_partitions, write_batch
+from shoppulse.sinks.tables import latest_per_key, read_or_none, write_batch
 from shoppulse.sources.topics import from_offsets
 from shoppulse.streaming.common import read_stream, start_batches
 
@@ -65,25 +65,28 @@ def user_dimension_stream(spark: SparkSession, topic_path: str, table: str, vers
                           buckets: int = USER_BUCKETS):
     """Keep the user dimension current; keep every version for as-of lookups.
 
-    Whole rows are upserted by id under last-write-wins on (arrived_at,
-    partition, offset), so a version read after a newer one never replaces it.
-    The table is partitioned by a hash bucket of the id so a batch rewrites only
-    the buckets it touches.
+    Each batch appends its versions (all of them to ``versions``, the latest
+    per id to ``table``); the dimension is the whole row with the greatest
+    (arrived_at, partition, offset) per id over all batches, so a version read
+    after a newer one never replaces it. A batch costs its own rows, not a
+    rewrite of the dimension.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = orders.parse_users(batch)
         write_batch(parsed, versions, batch_id)
-        usable = parsed.where(users.usable_user(parsed)).withColumn(
-            "id_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
-        upsert_partitions(spark, table, usable, ["id"], ["arrived_at", "topic_partition", "topic_offset"],
-                          "id_bucket", keep="max")
+        usable = parsed.where(users.usable_user(parsed))
+        latest = latest_per_key(usable, ["id"], ["arrived_at", "topic_partition", "topic_offset"], keep="max")
+        write_batch(latest.withColumn("id_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets))), table, batch_id,
+                    ["id_bucket"])
 
     source = read_stream(spark, topic_path, schemas.TOPIC_MESSAGES, max_files_per_trigger)
     return start_batches(source, handle, checkpoint, trigger, "user_dimension")
 
 
 def read_user_dimension(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*users.DIMENSION_COLUMNS)
+    rows = spark.read.parquet(table).drop("batch_id", "id_bucket")
+    return latest_per_key(rows, ["id"], ["arrived_at", "topic_partition", "topic_offset"], keep="max").select(
+        *users.DIMENSION_COLUMNS)
 
 
 # --- sale detail -------------------------------------------------------------------------------
@@ -100,8 +103,9 @@ def sale_detail_stream(spark: SparkSession, orders_path: str, lines_path: str, u
     a partner could still arrive (the time band plus the lateness allowance),
     then drops them. Each batch of matched pairs keeps the earliest pair per line
     id, looks up the user version current at the later of the two arrivals, and
-    upserts rows by ``order_detail_id`` into ``dt`` partitions, earliest pair
-    winning, so replays and later user versions never rewrite a written row.
+    appends the rows as the batch's own folder in ``dt`` partitions; readers
+    keep the earliest pair per ``order_detail_id``, so replays and later user
+    versions never rewrite a written row.
     """
     o = (sales.sale_orders(orders.parse_orders(read_stream(spark, orders_path, schemas.TOPIC_MESSAGES,
                                                            max_files_per_trigger)))
@@ -121,14 +125,14 @@ def sale_detail_stream(spark: SparkSession, orders_path: str, lines_path: str, u
         if versions is None:
             versions = orders.parse_users(spark.createDataFrame([], schemas.TOPIC_MESSAGES))
         enriched = sales.enrich_at_arrival(best, versions)
-        rows = enriched.select(*PAIR_ORDER, *sales.SALE_COLUMNS)
-        upsert_partitions(spark, table, rows, ["order_detail_id"], PAIR_ORDER, "dt", keep="min")
+        write_batch(enriched.select(*PAIR_ORDER, *sales.SALE_COLUMNS), table, batch_id, ["dt"])
 
     return start_batches(pairs, handle, checkpoint, trigger, "sale_detail")
 
 
 def read_sale_detail(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).withColumn("dt", F.col("dt").cast("string")).select(*sales.SALE_COLUMNS)
+    rows = spark.read.parquet(table).withColumn("dt", F.col("dt").cast("string")).drop("batch_id")
+    return latest_per_key(rows, ["order_detail_id"], PAIR_ORDER, keep="min").select(*sales.SALE_COLUMNS)
 
 
 # --- hourly order value with stored offsets ------------------------------------------------------

@@ -62,3 +62,17 @@ def test_jdbc_range_read(spark):
     back = files.read_jdbc_table(spark, url, "EMPLOYEES", "ID", 1, 10, 3,
                                  {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     assert back.rdd.getNumPartitions() == 3 and back.count() == 10
+
+
+def test_candidate_batches_resolve_and_compact(spark):
+    from shoppulse.sinks.tables import compact_candidates, resolve_candidates, write_batch
+    folder, out = tempfile.mkdtemp(prefix="shoppulse-cand-"), tempfile.mkdtemp(prefix="shoppulse-compact-")
+    schema = "day string, mid string, ts long"
+    write_batch(spark.createDataFrame([("d1", "a", 5), ("d1", "b", 7)], schema), folder, 0, ["day"])
+    write_batch(spark.createDataFrame([("d1", "a", 3), ("d2", "a", 9)], schema), folder, 1, ["day"])
+    write_batch(spark.createDataFrame([("d1", "a", 3), ("d2", "a", 9)], schema), folder, 1, ["day"])  # replay
+    got = resolve_candidates(spark, folder, ["day", "mid"], ["ts"], keep="min")
+    want = [("d1", "a", 3), ("d1", "b", 7), ("d2", "a", 9)]
+    assert rows(got.select(F.col("day").cast("string"), "mid", "ts")) == want
+    compact_candidates(spark, folder, out + "/t", ["day", "mid"], ["ts"], keep="min")
+    assert rows(spark.read.parquet(out + "/t").select(F.col("day").cast("string"), "mid", "ts")) == want
