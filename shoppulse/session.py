@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Pinned (checkpointed) intermediates are removed once no DataFrame uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
