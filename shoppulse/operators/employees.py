@@ -67,14 +67,36 @@ def apply_requests(employees: DataFrame, ops: DataFrame) -> DataFrame:
     return state.where(exists).select("id", *[vals[f].alias(f) for f in FIELDS])
 
 
-def lookup_requests(employees: DataFrame, ops: DataFrame) -> DataFrame:
-    """Answer each valid select with the row as it stood just before it."""
-    ev = _events(employees, ops)
-    before = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+def _combine(a, b, part: str):
+    """Merge two partial states (creation: min, delete: max, update: max)."""
+    if part == "c":
+        return F.least(a, b)
+    return F.greatest(a, b)
+
+
+def lookup_requests(employees: DataFrame, ops: DataFrame, chunk: int = 10_000) -> DataFrame:
+    """Answer each valid select with the row as it stood just before it.
+
+    The state of an id before a request is a running aggregate over its earlier
+    events. To keep one very busy id from landing in one task, events are cut
+    into chunks of ``chunk`` consecutive sequence numbers: each (id, chunk) is
+    summarized, the few summaries of an id are combined into exclusive prefixes,
+    and the running state inside a chunk starts from its prefix. Every window
+    then holds at most one chunk of one id.
+    """
+    ev = _events(employees, ops).withColumn("chunk", F.floor(F.col("seq") / chunk))
     c, d, u = _state(F.col("kind"), F.col("seq"), F.col("vals"))
-    asof = ev.select("id", "seq", "kind", c.over(before).alias("c"), d.over(before).alias("d"),
-                     u.over(before).alias("u"))
+    summary = ev.groupBy("id", "chunk").agg(c.alias("sc"), d.alias("sd"), u.alias("su"))
+    earlier = Window.partitionBy("id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = summary.select("id", "chunk", F.min("sc").over(earlier).alias("pc"),
+                            F.max("sd").over(earlier).alias("pd"), F.max("su").over(earlier).alias("pu"))
+    before = Window.partitionBy("id", "chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    running = ev.select("id", "chunk", "seq", "kind", c.over(before).alias("rc"), d.over(before).alias("rd"),
+                        u.over(before).alias("ru"))
+    asof = (running.where(F.col("kind") == "select").join(prefix, ["id", "chunk"], "left")
+            .select("id", "seq", _combine(F.col("pc"), F.col("rc"), "c").alias("c"),
+                    _combine(F.col("pd"), F.col("rd"), "d").alias("d"),
+                    _combine(F.col("pu"), F.col("ru"), "u").alias("u")))
     exists, vals = _resolve(F.col("c"), F.col("d"), F.col("u"))
-    return (asof.where(F.col("kind") == "select")
-            .select(F.col("seq").alias("op_seq"), "id", exists.alias("found"),
-                    *[F.when(exists, vals[f]).alias(f) for f in FIELDS]))
+    return asof.select(F.col("seq").alias("op_seq"), "id", exists.alias("found"),
+                       *[F.when(exists, vals[f]).alias(f) for f in FIELDS])

@@ -178,3 +178,11 @@ def test_age_facet_counts(spark, sf001):
     want = sorted(ages.items(), key=lambda kv: (-kv[1], kv[0]))[:150]
     got = [(r.age, r.doc_count) for r in catalog.sale_age_facet(spark, sf001).orderBy("rank").collect()]
     assert got == want
+
+
+def test_employee_lookup_is_the_same_in_small_chunks(spark, sf001):
+    from shoppulse.operators import employees
+    emp, ops = read_table(spark, sf001, "employees"), read_table(spark, sf001, "employee_ops")
+    whole = sorted(tuple(r) for r in employees.lookup_requests(emp, ops).collect())
+    for chunk in (1, 3, 7):
+        assert sorted(tuple(r) for r in employees.lookup_requests(emp, ops, chunk=chunk).collect()) == whole
