@@ -9,3 +9,5 @@ CREATE OR REPLACE MACRO lhour(ts) AS lpad(CAST(CAST(floor((((ts + 28800000) % 86
 CREATE OR REPLACE MACRO dt_ok(t) AS coalesce(regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'), false);
 CREATE OR REPLACE MACRO num_ok(t) AS coalesce(regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'), false);
 CREATE OR REPLACE MACRO jget(b, p) AS CASE WHEN is_obj(b) THEN json_extract_string(b, p) END;
+-- Last value of a top-level key (a repeated key keeps its last value, as JSON parsers usually do).
+CREATE OR REPLACE MACRO jlast(b, k) AS (SELECT value FROM json_each(b) AS e WHERE e.key = k ORDER BY e.id DESC LIMIT 1);
