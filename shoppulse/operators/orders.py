@@ -86,7 +86,8 @@ def order_message_duplicates(messages: DataFrame) -> DataFrame:
     ids = parsed_once(ids).where(F.col("id").isNotNull() & (F.col("id") != ""))
     return (ids.groupBy("id")
             .agg(F.count(F.lit(1)).alias("copies"),
-                 F.count_distinct("value").alias("distinct_values"),
+                 # Digests instead of whole payloads keep the distinct-count shuffle small.
+                 F.count_distinct(F.sha2("value", 256)).alias("distinct_values"),
                  F.min("arrived_at").alias("first_arrival"), F.max("arrived_at").alias("last_arrival"))
             .where(F.col("copies") >= 2))
 
