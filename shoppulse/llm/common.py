@@ -58,3 +58,12 @@ def map_batches(df: DataFrame, func: Callable, schema: str) -> DataFrame:
     if root not in known:
         env["PYTHONPATH"] = os.pathsep.join([*known, root])
     return df.mapInArrow(func, schema)
+
+
+def copies(docs: DataFrame) -> DataFrame:
+    """Documents whose whole text an earlier one has: ``doc_id`` and ``first``, the smallest such id."""
+    text = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"), F.length("text").alias("n"))
+    keys = staged(docs.select("doc_id", text.alias("key")), "text-keys")
+    first = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return (keys.join(first.where("first < last"), "key").where(F.col("doc_id") > F.col("first"))
+            .select("doc_id", "first").distinct())

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import decontaminate, lines, pieces, quality, shards, tokens
+from shoppulse.llm import decontaminate, lines, pieces, quality, repeats, shards, tokens, toxicity, urls
 from shoppulse.sources.tables import read_table
 
 
@@ -54,3 +54,22 @@ def token_files(spark: SparkSession, base: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, base: str) -> DataFrame:
     """SentencePiece ids of every document and the text that they decode to."""
     return pieces.encode_documents(read_table(spark, base, "documents"), _model("piece_bpe_32k.model"))
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the URL rules allow or block each page."""
+    return urls.filter_urls(read_table(spark, base, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document; a fifth of them is held out of training, to measure accuracy on."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scores = toxicity.score_toxicity(docs, read_table(spark, base, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Words of each document inside passages of 50 words or more that an earlier one holds, and a digest of the rest."""
+    kept = repeats.drop_repeats(read_table(spark, base, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
