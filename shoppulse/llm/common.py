@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.session import scratch_path
@@ -47,16 +47,21 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
-def map_batches(df: DataFrame, func: Callable, schema: str) -> DataFrame:
-    """``df.mapInArrow`` whose workers find this package where the calling program found it.
+def importable(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the calling program found it.
 
     Executors on other machines need it installed or shipped with ``--py-files``.
     """
     root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    env = df.sparkSession.sparkContext.environment
+    env = spark.sparkContext.environment
     known = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
     if root not in known:
         env["PYTHONPATH"] = os.pathsep.join([*known, root])
+
+
+def map_batches(df: DataFrame, func: Callable, schema: str) -> DataFrame:
+    """``df.mapInArrow`` with functions of this package."""
+    importable(df.sparkSession)
     return df.mapInArrow(func, schema)
 
 

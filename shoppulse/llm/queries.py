@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import decontaminate, lines, pieces, quality, repeats, shards, tokens, toxicity, urls
+from shoppulse.llm import decontaminate, jaccard, lines, pieces, quality, repeats, shards, tokens, toxicity, urls
 from shoppulse.sources.tables import read_table
 
 
@@ -73,3 +73,8 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Words of each document inside passages of 50 words or more that an earlier one holds, and a digest of the rest."""
     kept = repeats.drop_repeats(read_table(spark, base, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Group documents whose five-word shingles agree to three quarters or more."""
+    return jaccard.similar_documents(read_table(spark, base, "documents"))
