@@ -141,6 +141,7 @@ def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = QUALITY_RULES) ->
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = QUALITY_RULES) -> DataFrame:
     """The documents that break no rule, with their columns unchanged."""
-    columns = docs.columns
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"), F.col("text").alias("_text"))
-    return measured(row, "_text").where(F.size(broken(BASE_RULES + rules)) == 0).select("_row.*")
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col("text").alias("_text"))
+    # A filter can't pass the generator, so the measures are not worked out again inside it.
+    verdict = F.explode(F.array(F.size(broken(BASE_RULES + rules)) == 0)).alias("_kept")
+    return measured(row, "_text").select("_row", verdict).where("_kept").select("_row.*")
