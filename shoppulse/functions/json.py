@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_TEXT = r"^-?[0-9]+$"
+INT_TEXT = r"^-?[0-9]+\z"
 
 
 def object_keys(body: Column | str) -> Column:
@@ -15,7 +15,13 @@ def object_keys(body: Column | str) -> Column:
     whose value is null is still listed. Text after the closing brace is refused.
     """
     body = F.col(body) if isinstance(body, str) else body
-    return F.when(body.rlike(r"\}\s*$"), F.json_object_keys(body))
+    single = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.when(body.rlike(r"\}\s*\z") & single, F.json_object_keys(body))
+
+
+def decoded(text: Column | str, schema) -> Column:
+    """Fields of a JSON text, read as leniently as :func:`object_keys` reads its keys."""
+    return F.from_json(text, schema, {"allowUnquotedControlChars": "true"})
 
 
 def is_object(body: Column | str) -> Column:

@@ -27,7 +27,7 @@ def space_words(text) -> Column:
     space stays inside words.
     """
     text = _col(text)
-    trimmed = F.regexp_replace(text, r" +$", "")
+    trimmed = F.regexp_replace(text, r" +\z", "")
     return (F.when(text.isNull(), F.lit(None))
             .when((trimmed == "") & (text != ""), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, " ", -1)))

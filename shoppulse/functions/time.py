@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
-DATETIME_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-# Epoch milliseconds whose local date still has a four-digit year.
-_MIN_MS, _MAX_MS = -62_135_596_800_000, 253_402_300_799_999
+DATETIME_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# Epoch milliseconds whose day a date can hold, with a day to spare for the offset.
+_MIN_MS, _MAX_MS = (-2**31 + 1) * MS_PER_DAY, (2**31 - 2) * MS_PER_DAY
+# Epoch milliseconds that a timestamp can hold.
+_MAX_INSTANT_MS = 2**63 // 1000 - 1
 
 
 def _col(c):
@@ -53,6 +55,11 @@ def epoch_ms(ts: Column | str) -> Column:
     return F.unix_millis(_col(ts))
 
 
+def instant(ms: Column) -> Column:
+    """Timestamp of an epoch-millisecond value; null for one that no timestamp can hold."""
+    return F.when(ms.between(-_MAX_INSTANT_MS, _MAX_INSTANT_MS), F.timestamp_millis(ms))
+
+
 def is_datetime_text(text) -> Column:
     """True when text is laid out exactly ``yyyy-MM-dd HH:mm:ss``."""
     return F.coalesce(_col(text).rlike(DATETIME_LAYOUT), F.lit(False))

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse import schemas
-from shoppulse.functions.json import json_int, object_keys, parsed_once
+from shoppulse.functions.json import decoded, json_int, object_keys, parsed_once
 from shoppulse.session import work_dir
 
 
 def device_user_links(logs: DataFrame) -> DataFrame:
     """Distinct (mid, uid) named together in the ``common`` block of any log."""
-    common = F.from_json("body", schemas.COMMON_BODY)["common"]
+    common = decoded("body", schemas.COMMON_BODY)["common"]
     links = parsed_once(logs.where(object_keys("body").isNotNull())
                         .select(common["mid"].alias("mid"), json_int(common["uid"]).alias("uid")))
     return links.where(F.col("mid").isNotNull() & (F.col("mid") != "") & F.col("uid").isNotNull()).distinct()

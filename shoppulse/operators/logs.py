@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse import schemas
-from shoppulse.functions.json import has_key, json_int, may_contain, object_keys, parsed_once
+from shoppulse.functions.json import decoded, has_key, json_int, may_contain, object_keys, parsed_once
 from shoppulse.functions.time import local_date, local_hour
 
 # Top-level key of a log and the topic that receives it.
@@ -60,7 +60,7 @@ def parse_startups(logs: DataFrame, offset_hours: int = 8) -> DataFrame:
     """
     j = F.col("j")
     parsed = (logs.where(may_contain("body", '"start"') & has_key(object_keys("body"), "start"))
-              .select("log_id", F.from_json("body", schemas.STARTUP_BODY).alias("j")))
+              .select("log_id", decoded("body", schemas.STARTUP_BODY).alias("j")))
     ts = json_int(j["ts"])
     return parsed_once(parsed.select(
         "log_id",
@@ -86,12 +86,12 @@ def parse_action_logs(logs: DataFrame, must_contain: tuple[str, ...] = ('"action
     j = F.col("j")
     return parsed_once(
         logs.where(may_contain("body", *must_contain) & object_keys("body").isNotNull())
-        .select("log_id", "received_at", F.from_json("body", schemas.ACTIONS_BODY).alias("j"))
+        .select("log_id", "received_at", decoded("body", schemas.ACTIONS_BODY).alias("j"))
         .select("log_id", "received_at",
                 j["common"]["mid"].alias("mid"),
                 json_int(j["common"]["uid"]).alias("uid"),
                 json_int(j["ts"]).alias("log_ts"),
-                F.transform(j["actions"], lambda e: F.from_json(e, schemas.LOG_ACTION)).alias("actions")))
+                F.transform(j["actions"], lambda e: decoded(e, schemas.LOG_ACTION)).alias("actions")))
 
 
 def parse_actions(logs: DataFrame) -> DataFrame:
@@ -116,14 +116,15 @@ def log_delays(logs: DataFrame, offset_hours: int = 8) -> DataFrame:
     """Every JSON-object log with an integer top-level ``ts``: local date and delay.
 
     ``delay_us`` is ``received_at`` minus ``ts`` in microseconds (negative when a
-    log arrives before it was stamped).
+    log arrives before it was stamped); a difference beyond a long's range is its limit.
     """
     ts = json_int(F.get_json_object("body", "$.ts"))
     return (parsed_once(logs.where(object_keys("body").isNotNull())
                         .select("log_id", "received_at", ts.alias("ts")))
             .where(F.col("ts").isNotNull())
             .select("log_id", "ts", local_date("ts", offset_hours).alias("log_date"),
-                    (F.unix_micros("received_at") - F.col("ts") * 1000).alias("delay_us")))
+                    F.coalesce(F.try_subtract(F.unix_micros("received_at"), F.try_multiply("ts", F.lit(1000))),
+                               F.when(F.col("ts") > 0, F.lit(-2**63 + 1)).otherwise(F.lit(2**63 - 1))).alias("delay_us")))
 
 
 def late_log_arrivals(logs: DataFrame, offset_hours: int = 8) -> DataFrame:

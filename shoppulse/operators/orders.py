@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse import schemas
-from shoppulse.functions.json import json_int, object_keys, parsed_once
+from shoppulse.functions.json import decoded, json_int, object_keys, parsed_once
 from shoppulse.functions.numbers import amount_or_zero, is_decimal_text, number
 from shoppulse.functions.time import date_of_datetime_text, hour_of_datetime_text, is_datetime_text
 
@@ -29,7 +29,7 @@ def parse_orders(messages: DataFrame) -> DataFrame:
     """
     v = F.col("v")
     parsed = messages.select(*ENVELOPE, object_keys("value").isNotNull().alias("is_obj"),
-                             F.from_json("value", schemas.ORDER_VALUE).alias("v"))
+                             decoded("value", schemas.ORDER_VALUE).alias("v"))
     amount_text = v["total_amount"]
     verdict = (F.when(~F.col("is_obj"), "bad_json")
                .when(~is_datetime_text(v["create_time"]), "bad_time")
@@ -82,7 +82,7 @@ def order_amount_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFra
 def order_message_duplicates(messages: DataFrame) -> DataFrame:
     """Orders whose id reached the topic in two or more messages."""
     ids = (messages.where(object_keys("value").isNotNull())
-           .select("arrived_at", "value", F.from_json("value", schemas.ORDER_VALUE)["id"].alias("id")))
+           .select("arrived_at", "value", decoded("value", schemas.ORDER_VALUE)["id"].alias("id")))
     ids = parsed_once(ids).where(F.col("id").isNotNull() & (F.col("id") != ""))
     return (ids.groupBy("id")
             .agg(F.count(F.lit(1)).alias("copies"),
@@ -97,7 +97,7 @@ def parse_order_lines(messages: DataFrame) -> DataFrame:
     v = F.col("v")
     return parsed_once(
         messages.where(object_keys("value").isNotNull())
-        .select(*ENVELOPE, F.from_json("value", schemas.ORDER_LINE_VALUE).alias("v"))
+        .select(*ENVELOPE, decoded("value", schemas.ORDER_LINE_VALUE).alias("v"))
         .select(*ENVELOPE, v["id"].alias("id"), v["order_id"].alias("order_id"),
                 v["sku_id"].alias("sku_id"), v["sku_name"].alias("sku_name"),
                 number(v["order_price"]).alias("order_price"),
@@ -110,5 +110,5 @@ def parse_users(messages: DataFrame) -> DataFrame:
     v = F.col("v")
     return parsed_once(
         messages.where(object_keys("value").isNotNull())
-        .select(*ENVELOPE, F.from_json("value", schemas.USER_VALUE).alias("v"))
+        .select(*ENVELOPE, decoded("value", schemas.USER_VALUE).alias("v"))
         .select(*ENVELOPE, *[v[c].alias(c) for c in schemas.USER_FIELDS]))

@@ -96,7 +96,7 @@ def user_age(dt: str, birthday) -> F.Column:
     Null for a null or unparseable birthday. (The quotient of two integers is
     never within one ulp of the next integer, so the cast truncates exactly.)
     """
-    days = F.datediff(F.col(dt).cast("date"), parse_date_text(birthday))
+    days = F.datediff(F.col(dt).try_cast("date"), parse_date_text(birthday))
     return (days / 365).cast("int")
 
 

@@ -58,7 +58,7 @@ def user_dimension(spark: SparkSession, user_msgs_path: str, table: str, rejects
 def shared_device_alerts(spark: SparkSession, logs_path: str, table: str) -> None:
     """Write alerts into per-day partitions by ``alert_date``; a rewritten aid replaces the old one."""
     usable = alerts.usable_action_logs(logs.parse_action_logs(_read(spark, logs_path, schemas.APP_LOGS)))
-    upsert_partitions(spark, table, alerts.shared_device_alerts(usable), ["aid"], ["ts"], "alert_date", keep="max")
+    upsert_partitions(spark, table, alerts.shared_device_alerts(usable), ["aid"], [], "alert_date", keep="max")
 
 
 def sale_detail(spark: SparkSession, order_msgs_path: str, line_msgs_path: str, user_msgs_path: str,
@@ -68,7 +68,7 @@ def sale_detail(spark: SparkSession, order_msgs_path: str, line_msgs_path: str,
     ln = orders.parse_order_lines(_read(spark, line_msgs_path, schemas.TOPIC_MESSAGES))
     u = users.latest_users(orders.parse_users(_read(spark, user_msgs_path, schemas.TOPIC_MESSAGES)))
     rows = sales.sale_detail(ln, o, u)
-    upsert_partitions(spark, table, rows, ["order_detail_id"], ["dt"], "dt", keep="max")
+    upsert_partitions(spark, table, rows, ["order_detail_id"], [], "dt", keep="max")
 
 
 def capture_db_changes(spark: SparkSession, entries_path: str, out: str, position: str,

@@ -29,7 +29,9 @@ def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -41,12 +43,17 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: list[str], keep: str
     return rows.groupBy(*keys).agg(agg.alias("_w")).select(*keys, *[F.col("_w")[c].alias(c) for c in order + rest])
 
 
+def _aged(rows: DataFrame, age: int, keep: str) -> DataFrame:
+    """Mark rows so that those of the greater ``age`` win a tie under ``keep``."""
+    return rows.withColumn("_age", F.lit(age if keep == "max" else -age))
+
+
 def upsert_partitions(spark: SparkSession, table: str, rows: DataFrame, keys: list[str], order: list[str],
                       partition_col: str, keep: str = "max") -> None:
     """Upsert ``rows`` into ``table`` (partitioned by ``partition_col``) by ``keys``.
 
     The winner per key under ``order`` is kept (``max`` for last-write-wins, ``min``
-    for earliest-wins). Only partitions holding incoming rows are rewritten.
+    for earliest-wins); on equal order, or without one, the incoming row wins. Only partitions holding incoming rows are rewritten.
     """
     columns, schema = rows.columns, rows.schema
     staged_in = scratch_path(spark, "upsert-in")
@@ -57,7 +64,8 @@ def upsert_partitions(spark: SparkSession, table: str, rows: DataFrame, keys: li
     if existing is not None:
         touched = incoming.select(partition_col).distinct()
         current = existing.join(F.broadcast(touched), partition_col, "left_semi").select(*columns)
-        merged = current.unionByName(incoming)
+        merged = _aged(current, 0, keep).unionByName(_aged(incoming, 1, keep))
+        order = [*order, "_age"]
     winners = latest_per_key(merged, keys, order, keep).select(*columns)
     staged_out = scratch_path(spark, "upsert-out")
     winners.write.mode("overwrite").partitionBy(partition_col).parquet(staged_out)
@@ -70,7 +78,10 @@ def upsert_table(spark: SparkSession, table: str, rows: DataFrame, keys: list[st
     """Keyed upsert of an unpartitioned table, rewritten from a staged merge."""
     columns, schema = rows.columns, rows.schema
     existing = read_or_none(spark, table, schema)
-    merged = rows if existing is None else existing.select(*columns).unionByName(rows)
+    merged = rows
+    if existing is not None:
+        merged = _aged(existing.select(*columns), 0, keep).unionByName(_aged(rows, 1, keep))
+        order = [*order, "_age"]
     staged = scratch_path(spark, "upsert-table")
     latest_per_key(merged, keys, order, keep).select(*columns).write.mode("overwrite").parquet(staged)
     spark.read.schema(schema).parquet(staged).write.mode("overwrite").parquet(table)
