@@ -42,7 +42,11 @@ def _anchored(texts: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id`` and ``starts``: first words of runs that a document with a smaller id holds too."""
+    """Runs that a document with a smaller id holds too.
+
+    Returns ``doc_id``, ``firsts`` and ``lasts``: runs start at every word from one
+    of the firsts to the last at the same place.
+    """
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, _, low, _ = _anchored(batch.column(1), min_words)
@@ -74,7 +78,9 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     leaves = staged(map_batches(source, suffixes, "doc_id long, at int, node long, check long"), "suffixes")
     first = leaves.groupBy("node", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     later = leaves.join(first.where("first < last"), ["node", "check"]).where(F.col("doc_id") > F.col("first"))
-    return later.groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
+    starts = later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("at"))
+    apart = lambda i, step: F.filter("at", lambda x, k: ~F.coalesce(F.get("at", k + i) == x + step, F.lit(False)))
+    return starts.select("doc_id", apart(-1, -1).alias("firsts"), apart(1, 1).alias("lasts"))
 
 
 def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -89,22 +95,24 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id IS NOT NULL")
     again = sized(staged(copies(docs), "copies"))
     found = staged(repeated_runs(docs.join(again, "doc_id", "left_anti"), min_words), "repeats")
-    lost = found.select("doc_id", "starts").unionByName(again.select("doc_id", F.lit(None).cast("array<int>").alias("starts")))
+    nothing = F.lit(None).cast("array<int>")
+    lost = found.unionByName(again.select("doc_id", nothing.alias("firsts"), nothing.alias("lasts")))
     lost = lost.withColumn("hit", F.lit(True))
-    total = found.agg(F.count("*"), F.sum(F.size("starts"))).first()
-    lost = F.broadcast(lost) if total[0] + (total[1] or 0) + again.count() <= 2 * BROADCAST_ROWS else lost
+    total = found.agg(F.count("*"), F.sum(F.size("firsts"))).first()
+    lost = F.broadcast(lost) if total[0] + (total[1] or 0) + again.count() <= BROADCAST_ROWS else lost
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, gone, kept = [], [], []
-            for text, starts, hit in zip(batch.column("text"), batch.column("starts"), batch.column("hit").to_pylist()):
+            for text, firsts, lasts, hit in zip(*map(batch.column, ("text", "firsts", "lasts")), batch.column("hit").to_pylist()):
                 words = text.as_py().encode().split()
                 sizes.append(len(words))
-                if hit:
-                    at = np.arange(max(0, len(words) - min_words + 1)) if not starts.is_valid else starts.values.to_numpy()
+                if hit and not firsts.is_valid:  # a copy as a whole
+                    words = [] if len(words) >= min_words else words
+                elif hit:
                     edge = np.zeros(len(words) + 1, np.int32)
-                    np.add.at(edge, at, 1)
-                    np.add.at(edge, at + min_words, -1)
+                    np.add.at(edge, firsts.values.to_numpy(), 1)
+                    np.add.at(edge, lasts.values.to_numpy() + min_words, -1)
                     stays = np.cumsum(edge[:-1]) == 0
                     words = [w for w, stay in zip(words, stays) if stay]
                 gone.append(sizes[-1] - len(words))
@@ -112,5 +120,5 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(gone, pa.int64()),
                                               pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
-    return map_batches(docs.join(lost, "doc_id", "left").select("doc_id", "text", "starts", "hit"), cut,
+    return map_batches(docs.join(lost, "doc_id", "left").select("doc_id", "text", "firsts", "lasts", "hit"), cut,
                        "doc_id long, n_words long, n_removed long, text string")
