@@ -64,12 +64,21 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
+def group_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles of a set fall into each group."""
+    return np.bincount((shingles & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+
+
+def _points(column: pa.Array) -> np.ndarray:
+    """Stored group counts as rows of an array."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.int32).reshape(-1, GROUPS)
+
+
 class CountTree:
     """An R-tree over the group counts of shingle sets."""
 
-    def __init__(self, sets: list[np.ndarray]):
-        self.points = np.array([np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS) for s in sets],
-                               np.int32).reshape(-1, GROUPS)
+    def __init__(self, points: np.ndarray):
+        self.points = points
         self.sizes = self.points.sum(axis=1)
         self.order = np.lexsort((self.points[:, 0], self.sizes))
         self.levels = [(self.points[self.order], self.sizes[self.order])]  # upper corners and least sizes of boxes
@@ -96,7 +105,8 @@ def _links(rest: list[np.ndarray], all_sets: list[np.ndarray], same: dict[int, i
 
     ``same`` gives the place in the second list of sets that are in both.
     """
-    tree, group, found = CountTree(all_sets), list(range(len(all_sets) + len(rest))), []
+    points = [np.array([group_counts(s) for s in sets], np.int32).reshape(-1, GROUPS) for sets in (rest, all_sets)]
+    tree, group, found = CountTree(points[1]), list(range(len(all_sets) + len(rest))), []
     for i, j in same.items():
         group[len(all_sets) + i] = j
 
@@ -106,9 +116,8 @@ def _links(rest: list[np.ndarray], all_sets: list[np.ndarray], same: dict[int, i
             x = group[x]
         return x
 
-    points = CountTree(rest).points
     for i, own in enumerate(rest):
-        for j in tree.near(points[i], percent):
+        for j in tree.near(points[0][i], percent):
             a, b = root(len(all_sets) + i), root(int(j))
             if a != b and _similar(own, all_sets[j], percent):
                 group[a] = b
@@ -148,11 +157,13 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = shingle_sets(batch.column(1), n)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1), n)], pa.binary())], ["doc_id", "shingles"])
+                [batch.column(0), pa.array([s.tobytes() for s in found], pa.binary()),
+                 pa.array([group_counts(s).tobytes() for s in found], pa.binary())], ["doc_id", "shingles", "counts"])
 
     wanted = staged(members.select("doc_id").union(members.select("block")).distinct(), "block-documents")
-    sets = staged(map_batches(single.join(sized(wanted), "doc_id", "left_semi"), packed, "doc_id long, shingles binary"), "shingle-sets")
+    sets = staged(map_batches(single.join(sized(wanted), "doc_id", "left_semi"), packed, "doc_id long, shingles binary, counts binary"), "shingle-sets")
 
     def against_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,9 +172,20 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
             yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("doc_id"), pa.array(linked, pa.bool_())],
                                              ["block", "doc_id", "linked"])
 
-    firsts = sets.select(F.col("doc_id").alias("block"), F.col("shingles").alias("first"))
-    paired = members.join(sets, "doc_id").join(firsts, "block").select("block", "doc_id", "first", "shingles")
-    star = staged(map_batches(paired, against_first, "block long, doc_id long, linked boolean"), "first-links")
+    def near_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = _points(batch.column("first")), _points(batch.column("counts"))
+            enough = (100 + percent) * np.minimum(a, b).sum(axis=1) >= percent * (a.sum(axis=1) + b.sum(axis=1))
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("doc_id"), pa.array(enough)], ["block", "doc_id", "near"])
+
+    def with_first(rows: DataFrame, column: str) -> DataFrame:
+        firsts = sets.select(F.col("doc_id").alias("block"), F.col(column).alias("first"))
+        return rows.join(sets.select("doc_id", column), "doc_id").join(firsts, "block").select("block", "doc_id", "first", column)
+
+    bounded = staged(map_batches(with_first(members, "counts"), near_first, "block long, doc_id long, near boolean"), "first-bounds")
+    verified = map_batches(with_first(bounded.where("near").select("block", "doc_id"), "shingles"), against_first,
+                           "block long, doc_id long, linked boolean")
+    star = staged(verified.unionByName(bounded.where("NOT near").select("block", "doc_id", F.lit(False).alias("linked"))), "first-links")
 
     # Blocks with documents that are not linked to the first: those meet all others, cell by cell.
     sizes = star.groupBy("block").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("apart")).where("n > 1 AND apart > 0")
@@ -176,7 +198,25 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
     asking = open_star.where("NOT linked").select(
         "block", "doc_id", F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"), part("rows").alias("row"),
         F.lit(True).alias("asks"))
-    filled = every.unionByName(asking).join(sets, "doc_id")
+    cell = ["block", "row", "column"]
+    sketched = every.unionByName(asking).join(sets.select("doc_id", "counts"), "doc_id")
+
+    def possible(cell: pa.Table) -> pa.Table:
+        """The documents of a cell that the bound leaves a partner there."""
+        ids, asks = cell.column("doc_id").to_numpy(), cell.column("asks").to_numpy(zero_copy_only=False)
+        points = _points(cell.column("counts"))
+        rest, others, stays = np.flatnonzero(asks), np.flatnonzero(~asks), np.zeros(len(ids), bool)
+        tree = CountTree(points[others])
+        for i in rest:
+            found = others[tree.near(points[i], percent)]
+            found = found[ids[found] != ids[i]]
+            stays[found] = True
+            stays[i] = len(found) > 0
+        return cell.select(["block", "row", "column", "doc_id", "asks"]).filter(pa.array(stays))
+
+    importable(docs.sparkSession)
+    left = staged(sketched.groupBy(*cell).applyInArrow(possible, "block long, row int, column int, doc_id long, asks boolean"), "cells")
+    filled = left.join(sets.select("doc_id", "shingles"), "doc_id")
 
     def meet(cell: pa.Table) -> pa.Table:
         ids, asks = cell.column("doc_id").to_numpy(), cell.column("asks").to_numpy(zero_copy_only=False)
@@ -188,8 +228,7 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
         return pa.table({"a": pa.array([int(ids[rest[i]]) for i, _ in links], pa.int64()),
                          "b": pa.array([int(ids[others[j]]) for _, j in links], pa.int64())})
 
-    importable(docs.sparkSession)
-    late = filled.groupBy("block", "row", "column").applyInArrow(meet, "a long, b long")
+    late = filled.groupBy(*cell).applyInArrow(meet, "a long, b long")
     edges = star.where("linked").select(F.col("block").alias("a"), F.col("doc_id").alias("b")).unionByName(late).unionByName(
         again.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     groups = components(edges)

@@ -151,7 +151,7 @@ def test_the_tree_passes_over_no_similar_set():
     rng = np.random.default_rng(3)
     base = [np.unique(rng.integers(0, 1 << 63, 200, dtype=np.uint64)) for _ in range(60)]
     sets = base + [np.unique(np.concatenate((s[:185], rng.integers(0, 1 << 63, 15, dtype=np.uint64)))) for s in base]
-    tree = jaccard.CountTree(sets)
+    tree = jaccard.CountTree(np.array([jaccard.group_counts(s) for s in sets]))
     for i, s in enumerate(sets):
         near = set(tree.near(tree.points[i], 75).tolist())
         assert {j for j, o in enumerate(sets) if jaccard._similar(s, o, 75)} <= near and len(near) < 30
