@@ -159,11 +159,22 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
         for batch in batches:
             found = shingle_sets(batch.column(1), n)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.tobytes() for s in found], pa.binary()),
-                 pa.array([group_counts(s).tobytes() for s in found], pa.binary())], ["doc_id", "shingles", "counts"])
+                [batch.column(0), pa.array([s.tobytes() for s in found], pa.binary())], ["doc_id", "shingles"])
 
-    wanted = staged(members.select("doc_id").union(members.select("block")).distinct(), "block-documents")
-    sets = staged(map_batches(single.join(sized(wanted), "doc_id", "left_semi"), packed, "doc_id long, shingles binary, counts binary"), "shingle-sets")
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [group_counts(s).tobytes() for s in shingle_sets(batch.column(1), n)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.binary())], ["doc_id", "counts"])
+
+    def only(ids: DataFrame) -> DataFrame:
+        return single.join(sized(staged(ids.distinct(), "ids")), "doc_id", "left_semi")
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        """Shingle sets are read anew for the few documents that a bound leaves, never kept for all."""
+        return staged(map_batches(only(ids), packed, "doc_id long, shingles binary"), "shingle-sets")
+
+    both_ends = lambda pairs: pairs.select("doc_id").union(pairs.select("block"))
+    sketches = staged(map_batches(only(both_ends(members)), sketched, "doc_id long, counts binary"), "sketches")
 
     def against_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,13 +189,14 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
             enough = (100 + percent) * np.minimum(a, b).sum(axis=1) >= percent * (a.sum(axis=1) + b.sum(axis=1))
             yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("doc_id"), pa.array(enough)], ["block", "doc_id", "near"])
 
-    def with_first(rows: DataFrame, column: str) -> DataFrame:
-        firsts = sets.select(F.col("doc_id").alias("block"), F.col(column).alias("first"))
-        return rows.join(sets.select("doc_id", column), "doc_id").join(firsts, "block").select("block", "doc_id", "first", column)
+    def with_first(rows: DataFrame, table: DataFrame) -> DataFrame:
+        column = table.columns[1]
+        firsts = table.select(F.col("doc_id").alias("block"), F.col(column).alias("first"))
+        return rows.join(table, "doc_id").join(firsts, "block").select("block", "doc_id", "first", column)
 
-    bounded = staged(map_batches(with_first(members, "counts"), near_first, "block long, doc_id long, near boolean"), "first-bounds")
-    verified = map_batches(with_first(bounded.where("near").select("block", "doc_id"), "shingles"), against_first,
-                           "block long, doc_id long, linked boolean")
+    bounded = staged(map_batches(with_first(members, sketches), near_first, "block long, doc_id long, near boolean"), "first-bounds")
+    near = bounded.where("near").select("block", "doc_id")
+    verified = map_batches(with_first(near, sets_of(both_ends(near))), against_first, "block long, doc_id long, linked boolean")
     star = staged(verified.unionByName(bounded.where("NOT near").select("block", "doc_id", F.lit(False).alias("linked"))), "first-links")
 
     # Blocks with documents that are not linked to the first: those meet all others, cell by cell.
@@ -199,7 +211,7 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
         "block", "doc_id", F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"), part("rows").alias("row"),
         F.lit(True).alias("asks"))
     cell = ["block", "row", "column"]
-    sketched = every.unionByName(asking).join(sets.select("doc_id", "counts"), "doc_id")
+    gathered = every.unionByName(asking).join(sketches, "doc_id")
 
     def possible(cell: pa.Table) -> pa.Table:
         """The documents of a cell that the bound leaves a partner there."""
@@ -215,8 +227,8 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
         return cell.select(["block", "row", "column", "doc_id", "asks"]).filter(pa.array(stays))
 
     importable(docs.sparkSession)
-    left = staged(sketched.groupBy(*cell).applyInArrow(possible, "block long, row int, column int, doc_id long, asks boolean"), "cells")
-    filled = left.join(sets.select("doc_id", "shingles"), "doc_id")
+    left = staged(gathered.groupBy(*cell).applyInArrow(possible, "block long, row int, column int, doc_id long, asks boolean"), "cells")
+    filled = left.join(sets_of(left.select("doc_id")), "doc_id")
 
     def meet(cell: pa.Table) -> pa.Table:
         ids, asks = cell.column("doc_id").to_numpy(), cell.column("asks").to_numpy(zero_copy_only=False)
