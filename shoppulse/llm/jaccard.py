@@ -30,7 +30,7 @@ from shoppulse.llm.hashing import run_hashes, word_hashes
 SHINGLE = 5
 PERCENT = 75
 COMMON = 100_000  # shingles that sort last; decides speed only
-GROUPS = 64
+GROUPS = 256
 CELL_DOCS = 1_000
 LEAF = 16
 
