@@ -9,9 +9,11 @@ passage found everywhere gathers nobody; any order gives the same links.
 Inside a block. Shingles are hashed into groups, and the group counts of a set are
 a point. Points are packed into an R-tree of boxes. The overlap of two sets is at
 most the sum of the smaller counts, so whole boxes and then single points are passed
-over; the pairs left are verified on the sets themselves. Every document is first
-held against the one that names the block; what isn't linked to it meets the block's
-other documents in cells of bounded size, however large the block is.
+over; the pairs left are verified on the sets themselves. Longer sets have more groups,
+or chance alone would fill them alike. Every document is first held against the one
+that names the block; what isn't linked to it meets the block's other documents in
+cells of bounded size, however large the block is. Documents that links already
+connect are not compared again.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from shoppulse.llm.hashing import run_hashes, word_hashes
 SHINGLE = 5
 PERCENT = 75
 COMMON = 100_000  # shingles that sort last; decides speed only
-GROUPS = 256
+GROUPS, MOST_GROUPS = 256, 8_192  # more groups bound the overlap more tightly
 CELL_DOCS = 1_000
 LEAF = 16
 
@@ -65,13 +67,27 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def group_counts(shingles: np.ndarray) -> np.ndarray:
-    """How many shingles of a set fall into each group."""
-    return np.bincount((shingles & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+    """How many shingles of a set fall into each group: about four, if the set is large."""
+    groups = GROUPS
+    while groups < MOST_GROUPS and groups * 4 < len(shingles):
+        groups *= 2
+    return np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.uint16)
 
 
-def _points(column: pa.Array) -> np.ndarray:
-    """Stored group counts as rows of an array."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.int32).reshape(-1, GROUPS)
+def folded(counts: np.ndarray, groups: int) -> np.ndarray:
+    """The same counts over fewer groups."""
+    return counts.reshape(-1, groups).sum(axis=0, dtype=np.int64)
+
+
+def may_match(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether the group counts of two sets leave room for the overlap that a link needs."""
+    groups = min(len(a), len(b))
+    a, b = folded(a, groups), folded(b, groups)
+    return (100 + percent) * np.minimum(a, b).sum() >= percent * (a.sum() + b.sum())
+
+
+def _stored_counts(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(b, np.uint16) for b in column.to_pylist()]
 
 
 class CountTree:
@@ -100,15 +116,27 @@ class CountTree:
         return self.order[at]
 
 
-def _links(rest: list[np.ndarray], all_sets: list[np.ndarray], same: dict[int, int], percent: int) -> list[tuple[int, int]]:
+def near_sets(asking: list[np.ndarray], others: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Places in two lists of group counts: one that asks, and the others that it may be linked to."""
+    def by_groups(counts: list[np.ndarray]) -> list[tuple[int, np.ndarray]]:
+        groups = np.array([len(c) for c in counts], np.int64)
+        return [(int(g), np.flatnonzero(groups == g)) for g in np.unique(groups)]
+
+    for most, rows in by_groups(others):
+        for own, queries in by_groups(asking):
+            groups = min(most, own)
+            tree = CountTree(np.array([folded(others[i], groups) for i in rows]))
+            for i in queries:
+                yield int(i), rows[tree.near(folded(asking[i], groups), percent)]
+
+
+def _links(rest: list[np.ndarray], others: list[np.ndarray], rest_groups: list[int], other_groups: list[int],
+           percent: int) -> list[tuple[int, int]]:
     """Links between two lists of sets, as many as are needed to connect what is linked.
 
-    ``same`` gives the place in the second list of sets that are in both.
+    Sets of one group are connected already.
     """
-    points = [np.array([group_counts(s) for s in sets], np.int32).reshape(-1, GROUPS) for sets in (rest, all_sets)]
-    tree, group, found = CountTree(points[1]), list(range(len(all_sets) + len(rest))), []
-    for i, j in same.items():
-        group[len(all_sets) + i] = j
+    group, found = {g: g for g in [*rest_groups, *other_groups]}, []
 
     def root(x: int) -> int:
         while group[x] != x:
@@ -116,10 +144,10 @@ def _links(rest: list[np.ndarray], all_sets: list[np.ndarray], same: dict[int, i
             x = group[x]
         return x
 
-    for i, own in enumerate(rest):
-        for j in tree.near(points[0][i], percent):
-            a, b = root(len(all_sets) + i), root(int(j))
-            if a != b and _similar(own, all_sets[j], percent):
+    for i, near in near_sets([group_counts(s) for s in rest], [group_counts(s) for s in others], percent):
+        for j in near:
+            a, b = root(rest_groups[i]), root(other_groups[j])
+            if a != b and _similar(rest[i], others[j], percent):
                 group[a] = b
                 found.append((i, int(j)))
     return found
@@ -185,9 +213,9 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
 
     def near_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = _points(batch.column("first")), _points(batch.column("counts"))
-            enough = (100 + percent) * np.minimum(a, b).sum(axis=1) >= percent * (a.sum(axis=1) + b.sum(axis=1))
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("doc_id"), pa.array(enough)], ["block", "doc_id", "near"])
+            pairs = zip(_stored_counts(batch.column("first")), _stored_counts(batch.column("counts")))
+            enough = pa.array([bool(may_match(a, b, percent)) for a, b in pairs], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("doc_id"), enough], ["block", "doc_id", "near"])
 
     def with_first(rows: DataFrame, table: DataFrame) -> DataFrame:
         column = table.columns[1]
@@ -199,49 +227,50 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
     verified = map_batches(with_first(near, sets_of(both_ends(near))), against_first, "block long, doc_id long, linked boolean")
     star = staged(verified.unionByName(bounded.where("NOT near").select("block", "doc_id", F.lit(False).alias("linked"))), "first-links")
 
+    joined = staged(components(star.where("linked").select(F.col("block").alias("a"), F.col("doc_id").alias("b"))), "first-groups")
+
     # Blocks with documents that are not linked to the first: those meet all others, cell by cell.
     sizes = star.groupBy("block").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("apart")).where("n > 1 AND apart > 0")
     cells = lambda count: F.ceil(F.col(count) / CELL_DOCS).cast("int")
     sizes = staged(sizes.select("block", cells("n").alias("columns"), cells("apart").alias("rows")), "open-blocks")
     part = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
-    open_star = star.join(sizes, "block")
-    every = open_star.select("block", "doc_id", part("columns").alias("column"),
+    open_star = (star.join(sizes, "block").join(sized(joined), "doc_id", "left")
+                 .withColumn("group", F.coalesce("component_id", "doc_id")))
+    every = open_star.select("block", "doc_id", "group", part("columns").alias("column"),
                              F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), F.lit(False).alias("asks"))
     asking = open_star.where("NOT linked").select(
-        "block", "doc_id", F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"), part("rows").alias("row"),
+        "block", "doc_id", "group", F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"), part("rows").alias("row"),
         F.lit(True).alias("asks"))
     cell = ["block", "row", "column"]
     gathered = every.unionByName(asking).join(sketches, "doc_id")
 
     def possible(cell: pa.Table) -> pa.Table:
         """The documents of a cell that the bound leaves a partner there."""
-        ids, asks = cell.column("doc_id").to_numpy(), cell.column("asks").to_numpy(zero_copy_only=False)
-        points = _points(cell.column("counts"))
-        rest, others, stays = np.flatnonzero(asks), np.flatnonzero(~asks), np.zeros(len(ids), bool)
-        tree = CountTree(points[others])
-        for i in rest:
-            found = others[tree.near(points[i], percent)]
-            found = found[ids[found] != ids[i]]
+        group, asks = cell.column("group").to_numpy(), cell.column("asks").to_numpy(zero_copy_only=False)
+        counts = _stored_counts(cell.column("counts"))
+        rest, others, stays = np.flatnonzero(asks), np.flatnonzero(~asks), np.zeros(len(asks), bool)
+        for i, near in near_sets([counts[r] for r in rest], [counts[o] for o in others], percent):
+            found = others[near]
+            found = found[group[found] != group[rest[i]]]
             stays[found] = True
-            stays[i] = len(found) > 0
-        return cell.select(["block", "row", "column", "doc_id", "asks"]).filter(pa.array(stays))
+            stays[rest[i]] |= len(found) > 0
+        return cell.select(["block", "row", "column", "doc_id", "group", "asks"]).filter(pa.array(stays))
 
     importable(docs.sparkSession)
-    left = staged(gathered.groupBy(*cell).applyInArrow(possible, "block long, row int, column int, doc_id long, asks boolean"), "cells")
+    left = staged(gathered.groupBy(*cell).applyInArrow(possible, "block long, row int, column int, doc_id long, group long, asks boolean"), "cells")
     filled = left.join(sets_of(left.select("doc_id")), "doc_id")
 
     def meet(cell: pa.Table) -> pa.Table:
         ids, asks = cell.column("doc_id").to_numpy(), cell.column("asks").to_numpy(zero_copy_only=False)
         found = [np.frombuffer(b, np.uint64) for b in cell.column("shingles").to_pylist()]
         rest, others = np.flatnonzero(asks), np.flatnonzero(~asks)
-        place = {int(ids[j]): k for k, j in enumerate(others)}
-        same = {i: place[int(ids[r])] for i, r in enumerate(rest) if int(ids[r]) in place}
-        links = _links([found[r] for r in rest], [found[o] for o in others], same, percent)
+        group = cell.column("group").to_pylist()
+        links = _links([found[r] for r in rest], [found[o] for o in others], [group[r] for r in rest], [group[o] for o in others], percent)
         return pa.table({"a": pa.array([int(ids[rest[i]]) for i, _ in links], pa.int64()),
                          "b": pa.array([int(ids[others[j]]) for _, j in links], pa.int64())})
 
     late = filled.groupBy(*cell).applyInArrow(meet, "a long, b long")
-    edges = star.where("linked").select(F.col("block").alias("a"), F.col("doc_id").alias("b")).unionByName(late).unionByName(
+    edges = joined.select(F.col("component_id").alias("a"), F.col("doc_id").alias("b")).unionByName(late).unionByName(
         again.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     groups = components(edges)
 
