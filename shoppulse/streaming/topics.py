@@ -18,7 +18,7 @@ USER_BUCKETS = 16
 # --- raw ingest ----------------------------------------------------------------------------
 
 def resumable_order_ingest(spark: SparkSession, topic_path: str, table: str, checkpoint: str,
-                           trigger: dict | None = None, max_files_per_trigger: int | None = 1):
+                           trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Copy the order topic into a table, exactly once across stops and restarts.
 
     The file sink records each batch in its own log only after the files are
@@ -37,31 +37,39 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 
 # --- change capture --------------------------------------------------------------------------
 
+CHANGE_SCHEMA = "entry_id bigint, row_index int, executed_at timestamp, value string, topic string, batch_id bigint"
+
+
 def capture_db_changes_stream(spark: SparkSession, entries_path: str, out: str, checkpoint: str,
-                              trigger: dict | None = None, max_files_per_trigger: int | None = 1,
-                              copy_delay: str = "1 hour"):
-    """Change capture over arriving entries, each topic appended to its own folder.
+                              trigger: dict | None = None, max_files_per_trigger: int | None = None):
+    """Change capture over arriving entries, each topic appended to its own folders in log order.
 
-    A re-fetched batch repeats entries right after the first copy, so copies are
-    dropped within a watermark on the commit time instead of with unbounded state.
+    A re-fetched batch repeats entries under their old ids. Copies are dropped within
+    a batch and against the earlier batches, of which only files that hold the same
+    range of ids are read. No entry is too late, however old its commit time is.
     """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        messages = changes.capture_db_changes(batch)
+        written = read_or_none(spark, out, CHANGE_SCHEMA)
+        if written is not None:
+            span = batch.agg(F.min("entry_id").alias("low"), F.max("entry_id").alias("high")).first()
+            known = written.where((F.col("batch_id") < batch_id) & F.col("entry_id").between(span["low"], span["high"]))
+            messages = messages.join(known.select("entry_id", "row_index"), ["entry_id", "row_index"], "left_anti")
+        in_order = messages.repartitionByRange("topic", "entry_id").sortWithinPartitions("topic", "entry_id", "row_index")
+        write_batch(in_order, out, batch_id, ["topic"])
+
     source = read_stream(spark, entries_path, schemas.BINLOG_ENTRIES, max_files_per_trigger)
-    once = source.withWatermark("executed_at", copy_delay).dropDuplicatesWithinWatermark(["entry_id"])
-    messages = changes.flatten_changes(changes.route_changes(once), drop_copies=False)
-    writer = (messages.writeStream.format("parquet").option("path", out).partitionBy("topic")
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return start_batches(source, handle, checkpoint, trigger, "capture_db_changes")
 
 
 def read_changes(spark: SparkSession, out: str) -> DataFrame:
-    schema = "entry_id bigint, row_index int, executed_at timestamp, value string, topic string"
-    return spark.read.schema(schema).parquet(out).select("entry_id", "row_index", "topic", "executed_at", "value")
+    return spark.read.schema(CHANGE_SCHEMA).parquet(out).select("entry_id", "row_index", "topic", "executed_at", "value")
 
 
 # --- user dimension --------------------------------------------------------------------------
 
 def user_dimension_stream(spark: SparkSession, topic_path: str, table: str, versions: str, checkpoint: str,
-                          trigger: dict | None = None, max_files_per_trigger: int | None = 1,
+                          trigger: dict | None = None, max_files_per_trigger: int | None = None,
                           buckets: int = USER_BUCKETS):
     """Keep the user dimension current; keep every version for as-of lookups.
 
@@ -95,7 +103,7 @@ PAIR_ORDER = ["l_at", "l_tp", "l_to", "o_at", "o_tp", "o_to"]
 
 
 def sale_detail_stream(spark: SparkSession, orders_path: str, lines_path: str, user_versions: str, table: str,
-                       checkpoint: str, trigger: dict | None = None, max_files_per_trigger: int | None = 1,
+                       checkpoint: str, trigger: dict | None = None, max_files_per_trigger: int | None = None,
                        max_gap_seconds: int = sales.MAX_GAP_SECONDS, lateness: str = "1 minute"):
     """Join the order and line streams within 180 s of arrival, in either order.
 
@@ -147,7 +155,7 @@ COMMIT_SCHEMA = T.StructType([
 def hourly_order_value_stream(spark: SparkSession, topic_path: str, offsets_path: str, out: str,
                               checkpoint: str, group: str = "gmv_app", topic: str = "ORDER_INFO",
                               rejects: str | None = None, trigger: dict | None = None,
-                              max_files_per_trigger: int | None = 1):
+                              max_files_per_trigger: int | None = None):
     """Hourly order value totals with exactly-once commits of totals and offsets.
 
     Each partition is read from the group's stored offset (from its first

@@ -17,7 +17,7 @@ COMMIT_SCHEMA = T.StructType([
 
 
 def word_count_exactly_once(spark: SparkSession, texts_path: str, out: str, checkpoint: str,
-                            trigger: dict | None = None, max_files_per_trigger: int | None = 1):
+                            trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Add each batch's word counts to the stored totals, with the read progress.
 
     A batch's counts and its progress marker (documents read, largest doc_id)
