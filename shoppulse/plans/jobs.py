@@ -68,7 +68,7 @@ def sale_detail(spark: SparkSession, order_msgs_path: str, line_msgs_path: str,
     ln = orders.parse_order_lines(_read(spark, line_msgs_path, schemas.TOPIC_MESSAGES))
     u = users.latest_users(orders.parse_users(_read(spark, user_msgs_path, schemas.TOPIC_MESSAGES)))
     rows = sales.sale_detail(ln, o, u)
-    upsert_partitions(spark, table, rows, ["order_detail_id"], [], "dt", keep="max")
+    upsert_partitions(spark, table, rows, ["order_detail_id"], [], "dt", keep="max", moving=True)
 
 
 def capture_db_changes(spark: SparkSession, entries_path: str, out: str, position: str,
@@ -88,7 +88,7 @@ def capture_db_changes(spark: SparkSession, entries_path: str, out: str, positio
         entries = entries.where(F.col("entry_id") > start)
     rules = changes.ORDER_INSERTS_ONLY if order_inserts_only else changes.CHANGE_RULES
     messages = changes.flatten_changes(changes.route_changes(entries, rules))
-    (messages.repartition("topic").sortWithinPartitions("entry_id", "row_index")
+    (messages.repartitionByRange("topic", "entry_id").sortWithinPartitions("topic", "entry_id", "row_index")
      .write.mode("overwrite").partitionBy("topic").parquet(f"{out}/after_entry={start if start is not None else -1}"))
     reached = entries.agg(F.max(F.struct("entry_id", "log_file", "log_pos")).alias("p")).select("p.*")
     reached.where(F.col("entry_id").isNotNull()).write.mode("append").parquet(position)

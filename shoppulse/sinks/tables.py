@@ -48,29 +48,48 @@ def _aged(rows: DataFrame, age: int, keep: str) -> DataFrame:
     return rows.withColumn("_age", F.lit(age if keep == "max" else -age))
 
 
+def _discard(spark: SparkSession, *staged: str) -> None:
+    """Delete folders that the calling function staged itself."""
+    for path in staged:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def upsert_partitions(spark: SparkSession, table: str, rows: DataFrame, keys: list[str], order: list[str],
-                      partition_col: str, keep: str = "max") -> None:
+                      partition_col: str, keep: str = "max", moving: bool = False) -> None:
     """Upsert ``rows`` into ``table`` (partitioned by ``partition_col``) by ``keys``.
 
     The winner per key under ``order`` is kept (``max`` for last-write-wins, ``min``
-    for earliest-wins); on equal order, or without one, the incoming row wins. Only partitions holding incoming rows are rewritten.
+    for earliest-wins); on equal order, or without one, the incoming row wins. Only
+    partitions holding incoming rows are rewritten. If a key can change its partition
+    (a day, as in ``yyyy-MM-dd``), set ``moving``: the keys of the whole table are then
+    read to find the partitions that moved rows must leave.
     """
     columns, schema = rows.columns, rows.schema
-    staged_in = scratch_path(spark, "upsert-in")
+    staged_in, staged_out = scratch_path(spark, "upsert-in"), scratch_path(spark, "upsert-out")
     rows.write.mode("overwrite").parquet(staged_in)
     incoming = spark.read.schema(schema).parquet(staged_in)
     existing = read_or_none(spark, table, schema)
-    merged = incoming
+    merged, touched = incoming, incoming.select(partition_col)
     if existing is not None:
-        touched = incoming.select(partition_col).distinct()
-        current = existing.join(F.broadcast(touched), partition_col, "left_semi").select(*columns)
-        merged = _aged(current, 0, keep).unionByName(_aged(incoming, 1, keep))
+        if moving:
+            touched = touched.union(existing.join(incoming.select(keys), keys, "left_semi").select(partition_col))
+        parts = {row[0] for row in touched.distinct().collect()}  # as many as there are partitions
+        part = F.col(partition_col)
+        current = existing.where(part.isin([p for p in parts if p is not None]) | (part.isNull() & F.lit(None in parts)))
+        merged = _aged(current.select(*columns), 0, keep).unionByName(_aged(incoming, 1, keep))
         order = [*order, "_age"]
     winners = latest_per_key(merged, keys, order, keep).select(*columns)
-    staged_out = scratch_path(spark, "upsert-out")
     winners.write.mode("overwrite").partitionBy(partition_col).parquet(staged_out)
-    (spark.read.schema(schema).parquet(staged_out).select(*columns).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table))
+    result = spark.read.schema(schema).parquet(staged_out).select(*columns)
+    (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
+     .parquet(table))
+    if existing is not None and moving:
+        # A dynamic overwrite leaves partitions without new rows as they were.
+        for left in parts - {row[0] for row in result.select(partition_col).distinct().collect()}:
+            name = "__HIVE_DEFAULT_PARTITION__" if left is None else left
+            result.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{table}/{partition_col}={name}")
+    _discard(spark, staged_in, staged_out)
 
 
 def upsert_table(spark: SparkSession, table: str, rows: DataFrame, keys: list[str], order: list[str],
@@ -85,6 +104,7 @@ def upsert_table(spark: SparkSession, table: str, rows: DataFrame, keys: list[st
     staged = scratch_path(spark, "upsert-table")
     latest_per_key(merged, keys, order, keep).select(*columns).write.mode("overwrite").parquet(staged)
     spark.read.schema(schema).parquet(staged).write.mode("overwrite").parquet(table)
+    _discard(spark, staged)
 
 
 def resolve_candidates(spark: SparkSession, path: str, keys: list[str], order: list[str], keep: str = "max",

@@ -26,6 +26,14 @@ def start_batches(df: DataFrame, handler, checkpoint: str, trigger: dict | None
     return writer.start()
 
 
+def run_of(batch: DataFrame) -> str:
+    """Id of the stream that hands out ``batch``.
+
+    It is kept in the checkpoint: a restart has the same one, a new checkpoint another.
+    """
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Block until an ``availableNow`` query has drained its input, re-raising failures."""
     query.awaitTermination()

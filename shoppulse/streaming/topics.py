@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoppulse import schemas
 from shoppulse.operators import changes, orders, sales, users
+from shoppulse.session import pin
 from shoppulse.sinks.tables import latest_per_key, read_or_none, write_batch
 from shoppulse.sources.topics import from_offsets
-from shoppulse.streaming.common import read_stream, start_batches
+from shoppulse.streaming.common import read_stream, run_of, start_batches
 
 USER_BUCKETS = 16
 
@@ -149,7 +152,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("create_date", T.StringType()),
     T.StructField("create_hour", T.StringType()), T.StructField("gmv", T.DecimalType(16, 2)),
     T.StructField("topic_partition", T.IntegerType()), T.StructField("until_offset", T.LongType()),
-    T.StructField("batch_id", T.LongType())])
+    T.StructField("run", T.StringType()), T.StructField("batch_id", T.LongType())])
 
 
 def hourly_order_value_stream(spark: SparkSession, topic_path: str, offsets_path: str, out: str,
@@ -160,15 +163,28 @@ def hourly_order_value_stream(spark: SparkSession, topic_path: str, offsets_path
 
     Each partition is read from the group's stored offset (from its first
     message when none is stored). A batch's hourly sums and the new offsets are
-    written as one folder per batch id, so both commit together; a failed
+    written as one folder per run and batch, so both commit together; a failed
     commit fails the query and the batch is replayed into the same folder,
     never counted twice. Totals are the sum over committed batches; the stored
     offset of a partition is the largest committed one.
+
+    A new checkpoint on the same output goes on from the offsets committed there,
+    as partitions are read in offset order. The checkpoint it replaces must not be
+    used again.
     """
-    stored = spark.read.schema(schemas.CONSUMER_OFFSETS).parquet(offsets_path)
+    @cache
+    def starts(run: str) -> DataFrame:
+        """Where this run's partitions start: behind the group's offset and all that earlier runs committed."""
+        columns = ["group_id", "topic", "topic_partition", "until_offset"]
+        known = spark.read.schema(schemas.CONSUMER_OFFSETS).parquet(offsets_path).select(columns)
+        commits = read_or_none(spark, out, COMMIT_SCHEMA)
+        if commits is not None:
+            known = known.unionByName(_offsets(commits.where(F.col("run") != run), group, topic))
+        return pin(known.groupBy(columns[:3]).agg(F.max("until_offset").alias("until_offset")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        wanted = from_offsets(batch, stored, group, topic).persist()
+        run = run_of(batch)
+        wanted = from_offsets(batch, starts(run), group, topic).persist()
         parsed = orders.parse_orders(wanted)
         sums = orders.hourly_order_value(parsed).select(
             F.lit("gmv").alias("kind"), "create_date", "create_hour", "gmv",
@@ -177,9 +193,9 @@ def hourly_order_value_stream(spark: SparkSession, topic_path: str, offsets_path
             F.lit("offset").alias("kind"), F.lit(None).cast("string").alias("create_date"),
             F.lit(None).cast("string").alias("create_hour"), F.lit(None).cast("decimal(16,2)").alias("gmv"),
             "topic_partition", "until_offset")
-        write_batch(sums.unionByName(progress), out, batch_id)
+        write_batch(sums.unionByName(progress), f"{out}/run={run}", batch_id)
         if rejects:
-            write_batch(orders.order_rejects(parsed), rejects, batch_id)
+            write_batch(orders.order_rejects(parsed), f"{rejects}/run={run}", batch_id)
         wanted.unpersist()
 
     source = read_stream(spark, topic_path, schemas.TOPIC_MESSAGES, max_files_per_trigger)
@@ -194,7 +210,10 @@ def read_hourly_totals(spark: SparkSession, out: str) -> DataFrame:
 
 def read_committed_offsets(spark: SparkSession, out: str, group: str = "gmv_app",
                            topic: str = "ORDER_INFO") -> DataFrame:
-    commits = spark.read.schema(COMMIT_SCHEMA).parquet(out)
+    return _offsets(spark.read.schema(COMMIT_SCHEMA).parquet(out), group, topic)
+
+
+def _offsets(commits: DataFrame, group: str, topic: str) -> DataFrame:
     return (commits.where(F.col("kind") == "offset").groupBy("topic_partition")
             .agg(F.max("until_offset").alias("until_offset"))
             .select(F.lit(group).alias("group_id"), F.lit(topic).alias("topic"), "topic_partition",
