@@ -86,8 +86,15 @@ def may_match(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return (100 + percent) * np.minimum(a, b).sum() >= percent * (a.sum() + b.sum())
 
 
-def _stored_counts(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(b, np.uint16) for b in column.to_pylist()]
+def packed_counts(counts: np.ndarray) -> bytes:
+    """Group counts behind a byte that tells their width: one byte each, if all fit."""
+    width = 1 if counts.max(initial=0) < 256 else 2
+    return bytes([width]) + counts.astype(f"u{width}").tobytes()
+
+
+def stored_counts(column: pa.Array) -> list[np.ndarray]:
+    """The group counts that :func:`packed_counts` wrote."""
+    return [np.frombuffer(b, f"u{b[0]}", offset=1) for b in column.to_pylist()]
 
 
 class CountTree:
@@ -179,8 +186,8 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
                 [batch.column(0).take(pa.array(row)), pa.array(np.concatenate(out).view(np.int64))], ["doc_id", "shingle"])
 
     held = staged(map_batches(single, prefixes, "doc_id long, shingle long"), "prefix-shingles")
-    meeting = held.groupBy("shingle").agg(F.min("doc_id").alias("block"), F.max("doc_id").alias("last")).where("block < last")
-    members = staged(held.join(meeting.select("shingle", "block"), "shingle").where("doc_id > block")
+    meeting = held.groupBy("shingle").agg(F.min("doc_id").alias("block"))
+    members = staged(held.join(meeting, "shingle").where("doc_id > block")
                      .select("block", "doc_id").distinct(), "blocks")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +198,7 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [group_counts(s).tobytes() for s in shingle_sets(batch.column(1), n)]
+            counts = [packed_counts(group_counts(s)) for s in shingle_sets(batch.column(1), n)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.binary())], ["doc_id", "counts"])
 
     def only(ids: DataFrame) -> DataFrame:
@@ -213,7 +220,7 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
 
     def near_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(_stored_counts(batch.column("first")), _stored_counts(batch.column("counts")))
+            pairs = zip(stored_counts(batch.column("first")), stored_counts(batch.column("counts")))
             enough = pa.array([bool(may_match(a, b, percent)) for a, b in pairs], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("doc_id"), enough], ["block", "doc_id", "near"])
 
@@ -247,7 +254,7 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
     def possible(cell: pa.Table) -> pa.Table:
         """The documents of a cell that the bound leaves a partner there."""
         group, asks = cell.column("group").to_numpy(), cell.column("asks").to_numpy(zero_copy_only=False)
-        counts = _stored_counts(cell.column("counts"))
+        counts = stored_counts(cell.column("counts"))
         rest, others, stays = np.flatnonzero(asks), np.flatnonzero(~asks), np.zeros(len(asks), bool)
         for i, near in near_sets([counts[r] for r in rest], [counts[o] for o in others], percent):
             found = others[near]
