@@ -34,8 +34,13 @@ DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "
              "@": "ao", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
 SEPARATORS = ".-_*~ '"
 
-_EDGES = re.compile(r"^[^\w@$€£]+|[^\w]+$")
-_DISGUISED = re.compile(r"[^\W\d_][^\w\s]*[\d@$!|+(€£._*~-][^\w\s]*[^\W\d_]|(\w)\1\1|^[\d@$€£][^\W\d_]")
+_SIGNS = "".join(c for c in DISGUISES if not c.isdigit())
+_EDGES = re.compile(r"^\W+|\W+$")
+_PUNCTUATION = re.compile(rf"^[^\w{re.escape(_SIGNS)}]+|[^\w{re.escape(_SIGNS)}]+$")  # edges that stand for no letter
+_SIGNED = re.compile(f"[{re.escape(_SIGNS)}]")
+_DISGUISED = re.compile(rf"[{re.escape(''.join(DISGUISES) + SEPARATORS)}]|(\w)\1\1")
+_NUMBER = re.compile(r"[(+~-]*[$€£]?\d+(?:[^\w@$€£!]+\d+)*[$€£+!]?")
+_REPEATED = re.compile(r"(.)\1+")
 _SPACED = re.compile(r"(?<!\S)[^\W_](?:[ .\-_*~][^\W_]){3,}(?!\S)")
 
 
@@ -82,8 +87,8 @@ class Restorer:
         return [("", 0.2 if char in SEPARATORS else 4.0)]
 
     def restore(self, word: str) -> str:
-        """The likeliest plain word; plain words come back as they are."""
-        if not _DISGUISED.search(word):
+        """The likeliest plain word; plain words and numbers come back as they are."""
+        if not _DISGUISED.search(word) or _NUMBER.fullmatch(word):
             return word
         paths = {(0, 0): (0.0, "")}  # the last two letters: cost and letters so far
         for at in range(len(word)):
@@ -104,10 +109,31 @@ def _words(text: str) -> list[str]:
     return text.split() + [re.sub(r"[ .\-_*~]", "", m) for m in _SPACED.findall(text)]
 
 
-def _features(word: str, restorer: Restorer) -> list[str]:
-    """The restored word and its beginnings."""
-    plain = restorer.restore(_EDGES.sub("", word)[:64])
-    return [f"{plain}$", *(plain[:n] for n in (4, 5, 6) if len(plain) >= n)] if plain else []
+def _forms(word: str) -> set[str]:
+    """The word without the signs around it, and with those that may be letters (``a$$``, ``(lown``).
+
+    A bracket before or an exclamation mark after such a word may be either.
+    """
+    forms = {_EDGES.sub("", word)}
+    if _SIGNED.search(word):
+        signed = _PUNCTUATION.sub("", word)
+        forms |= {signed, signed.lstrip("(").rstrip("!")}
+    return forms
+
+
+def _features(word: str, restorer: Restorer, learning: bool = False) -> set[str]:
+    """The restored word and its beginnings, and the same behind ``=`` with each repeated letter written once.
+
+    Every word is learned in both forms, but only words that repeat a letter are looked
+    up in the second: ``stuupid`` there meets ``stupid``, while ``as`` never meets ``ass``.
+    """
+    found = set()
+    for plain in {restorer.restore(form[:64]) for form in _forms(word)} - {""}:
+        once = _REPEATED.sub(r"\1", plain)
+        found.update((f"{plain}$", *(plain[:n] for n in (4, 5, 6) if len(plain) >= n)))
+        if learning or once != plain:
+            found.update((f"={once}$", *(f"={once[:n]}" for n in (4, 5, 6) if len(once) >= n)))
+    return found
 
 
 def train(docs: DataFrame, labels: DataFrame, restorer: Restorer, limit: int = TRAIN_DOCS) -> dict[str, float]:
@@ -125,7 +151,7 @@ def train(docs: DataFrame, labels: DataFrame, restorer: Restorer, limit: int = T
 
     def count(only: frozenset | None):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = Memo(lambda w: _features(w, restorer))
+            known = Memo(lambda w: _features(w, restorer, learning=True))
             found: Counter = Counter()
             for batch in batches:
                 for text in batch.column(0).to_pylist():

@@ -226,6 +226,29 @@ def test_disguised_insults_are_scored(spark):
     assert toxicity.score_toxicity(docs, labels.limit(0)).where("predicted = 1").count() == 0
 
 
+@pytest.fixture(scope="module")
+def marked(spark):
+    """Which of some texts are marked toxic, after training on invented prose and made-up insults."""
+    rng = random.Random(2)
+    vocabulary = ["".join(rng.choices("abcdefghinorst", k=rng.randint(3, 7))) for _ in range(300)]
+    insults = ["stupid", "idiot", "loser", "trash", "moron", "ass"]
+    rows = [(i, " ".join([*rng.choices(vocabulary, k=30), *(insults if i % 4 == 0 else [])]), int(i % 4 == 0)) for i in range(400)]
+    labels = spark.createDataFrame([(i, bad) for i, _, bad in rows], "doc_id long, toxic int")
+
+    def run(*hidden):
+        docs = spark.createDataFrame([r[:2] for r in rows] + [(900 + i, text) for i, text in enumerate(hidden)], "doc_id long, text string")
+        got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, labels).collect()}
+        return {text for i, text in enumerate(hidden) if got[900 + i]}
+    return run
+
+
+def test_digits_signs_and_double_letters_hide_no_insult(marked):
+    """The disguises are made up for the test."""
+    hidden = {"an id10t", "l053r", "such tr45h here", "an idi0+", "a$$", "you a$$!", "(a$$)", "@$$", "stuupid", "id100t", "5tupid!!", "_moron_"}
+    plain = {"455 of 1,055", "$455", "nothing", "as", "10:45", "b2b mp3", "$$$", "--- ***"}
+    assert marked(*sorted(hidden | plain)) == hidden
+
+
 def test_pipeline_stages_keep_the_columns(spark, texts, tmp_path):
     import corpus_pipeline
     english = {i: t and re.sub(r"\b[ab]\w*", "the", t) for i, t in texts.items()}  # the rules ask for stop words
