@@ -41,7 +41,8 @@ _SIGNED = re.compile(f"[{re.escape(_SIGNS)}]")
 _DISGUISED = re.compile(rf"[{re.escape(''.join(DISGUISES) + SEPARATORS)}]|(\w)\1\1")
 _NUMBER = re.compile(r"[(+~-]*[$€£]?\d+(?:[^\w@$€£!]+\d+)*[$€£+!]?")
 _REPEATED = re.compile(r"(.)\1+")
-_SPACED = re.compile(r"(?<!\S)[^\W_](?:[ .\-_*~][^\W_]){3,}(?!\S)")
+_SPACED = re.compile(r"(?<!\w)[^\W_](?:[ .\-_*~][^\W_]){3,}(?!\w)")
+_SPAN = 40  # letters looked at together from each start in such a run; longer words are known by their beginnings
 
 
 def letter_counts(docs: DataFrame) -> np.ndarray:
@@ -104,9 +105,13 @@ class Restorer:
 
 
 def _words(text: str) -> list[str]:
-    """Words of a text, with letters written apart joined to one more word."""
+    """Words of a text, and what may be words in letters written apart.
+
+    Those show no word borders (``y o u i d i o t``), so a word may start at each letter.
+    """
     text = text.lower()
-    return text.split() + [re.sub(r"[ .\-_*~]", "", m) for m in _SPACED.findall(text)]
+    runs = [re.sub(r"[ .\-_*~]", "", m) for m in _SPACED.findall(text)]
+    return text.split() + [run[i:i + _SPAN] for run in runs for i in range(len(run))]
 
 
 def _forms(word: str) -> set[str]:

@@ -249,6 +249,13 @@ def test_digits_signs_and_double_letters_hide_no_insult(marked):
     assert marked(*sorted(hidden | plain)) == hidden
 
 
+def test_letters_written_apart_hide_no_insult(marked):
+    """The disguises are made up for the test."""
+    hidden = {"what a m o r o n", "y o u i d i o t", "a l.o.s.e.r, really", "a s t u p 1 d o n e", "you a r e t r a s h!", "a b " * 3000 + "i d i o t"}
+    plain = {"n o t h i n g", "a s s e t s", "1 2 3 4 5 5", "a a a a a a"}
+    assert marked(*sorted(hidden | plain)) == hidden
+
+
 def test_pipeline_stages_keep_the_columns(spark, texts, tmp_path):
     import corpus_pipeline
     english = {i: t and re.sub(r"\b[ab]\w*", "the", t) for i, t in texts.items()}  # the rules ask for stop words
