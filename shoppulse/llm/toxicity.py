@@ -41,6 +41,7 @@ _SIGNED = re.compile(f"[{re.escape(_SIGNS)}]")
 _DISGUISED = re.compile(rf"[{re.escape(''.join(DISGUISES) + SEPARATORS)}]|(\w)\1\1")
 _NUMBER = re.compile(r"[(+~-]*[$€£]?\d+(?:[^\w@$€£!]+\d+)*[$€£+!]?")
 _REPEATED = re.compile(r"(.)\1+")
+_STRETCHED = re.compile(r"(.)\1{3,}")
 _SPACED = re.compile(r"(?<!\w)[^\W_](?:[ .\-_*~][^\W_]){3,}(?!\w)")
 _SPAN = 40  # letters looked at together from each start in such a run; longer words are known by their beginnings
 
@@ -91,17 +92,23 @@ class Restorer:
         """The likeliest plain word; plain words and numbers come back as they are."""
         if not _DISGUISED.search(word) or _NUMBER.fullmatch(word):
             return word
-        paths = {(0, 0): (0.0, "")}  # the last two letters: cost and letters so far
+        word = _STRETCHED.sub(r"\1\1\1", word)
+        paths = {(0, 0): (0.0, None)}  # the last two letters: cost, and the letters so far as a chain from the last
         for at in range(len(word)):
-            step: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in paths.items():
+            step: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (cost, chain) in paths.items():
                 for char, weight in self._readings(word, at):
                     c = self._code.get(char, 0)
                     state, total = ((b, c), cost + weight + self._cost[a, b, c]) if char else ((a, b), cost + weight)
-                    if total < step.get(state, (np.inf, ""))[0]:
-                        step[state] = (total, text + char)
+                    if total < step.get(state, (np.inf,))[0]:
+                        step[state] = (total, (char, chain) if char else chain)
             paths = step
-        return min((cost + self._cost[a, b, 0], text) for (a, b), (cost, text) in paths.items())[1]
+        last = min(paths, key=lambda state: paths[state][0] + self._cost[(*state, 0)])
+        chain, letters = paths[last][1], []
+        while chain:
+            letters.append(chain[0])
+            chain = chain[1]
+        return "".join(reversed(letters))
 
 
 def _words(text: str) -> list[str]:
@@ -133,7 +140,7 @@ def _features(word: str, restorer: Restorer, learning: bool = False) -> set[str]
     up in the second: ``stuupid`` there meets ``stupid``, while ``as`` never meets ``ass``.
     """
     found = set()
-    for plain in {restorer.restore(form[:64]) for form in _forms(word)} - {""}:
+    for plain in {restorer.restore(form) for form in _forms(word)} - {""}:
         once = _REPEATED.sub(r"\1", plain)
         found.update((f"{plain}$", *(plain[:n] for n in (4, 5, 6) if len(plain) >= n)))
         if learning or once != plain:

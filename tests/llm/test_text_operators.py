@@ -256,6 +256,12 @@ def test_letters_written_apart_hide_no_insult(marked):
     assert marked(*sorted(hidden | plain)) == hidden
 
 
+def test_stretched_insults_are_read_to_their_end(marked):
+    """The disguises are made up for the test."""
+    hidden = {"st" + "u" * 70 + "pid", "l" + "." * 90 + "oser", "m" + "-_" * 5000 + "oron"}
+    assert marked(*sorted(hidden), "n" + "o" * 70 + "thing") == hidden
+
+
 def test_pipeline_stages_keep_the_columns(spark, texts, tmp_path):
     import corpus_pipeline
     english = {i: t and re.sub(r"\b[ab]\w*", "the", t) for i, t in texts.items()}  # the rules ask for stop words
