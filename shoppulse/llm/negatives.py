@@ -167,19 +167,15 @@ def hard_negatives(rows: DataFrame, anchors: Column, positives: int = 5, negativ
     done = None
     while done is None or len(done) == PASS_ANCHORS:
         left = chosen if done is None else chosen.where(F.col("vec_id") > int(done[-1]))
-        table = left.orderBy("vec_id").limit(PASS_ANCHORS).toArrow().combine_chunks()
+        table = left.orderBy("vec_id").limit(PASS_ANCHORS).toArrow()
         done = table.column("vec_id").to_numpy()
-        vectors = matrix(_chunk(table.column("vector")), width)
+        vectors = matrix(table.column("vector").combine_chunks(), width)
         _mine(rows, done, table.column("label").to_numpy(), vectors, positives, negatives, low, high).write.mode(
             "append").parquet(out)
     return rows.sparkSession.read.schema(
         "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long").parquet(out)
 
 
-def _chunk(column: pa.ChunkedArray) -> pa.Array:
-    return column.chunk(0) if column.num_chunks else pa.array([], column.type)
-
-
 def _mine(rows: DataFrame, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, positives: int, negatives: int,
           low: int, high: int) -> DataFrame:
     """Both searches for one block of anchors; ``positives`` rows an anchor come back in between."""

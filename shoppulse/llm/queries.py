@@ -5,12 +5,13 @@ Each function takes (spark, folder) and returns one row per document or page.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import decontaminate, jaccard, lines, pieces, quality, repeats, shards, tokens, toxicity, urls
+from shoppulse.llm import codes, decontaminate, jaccard, lines, pieces, quality, repeats, shards, tokens, toxicity, urls
 from shoppulse.sources.tables import read_table
 
 
@@ -78,3 +79,13 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Group documents whose five-word shingles agree to three quarters or more."""
     return jaccard.similar_documents(read_table(spark, base, "documents"))
+
+
+def vector_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Each embedding as a code of four bytes, with its error and a digest of the codebooks."""
+    coded, books = codes.vector_codes(read_table(spark, base, "embeddings"))
+    numbers = ",".join(str(x) for book in books for x in book.ravel())
+    byte = lambda n: F.lower(F.lpad(F.hex(n), 2, "0"))
+    return codes.with_label_error(coded).select(
+        "vec_id", F.array_join(F.transform("numbers", byte), "").alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
