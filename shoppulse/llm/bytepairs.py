@@ -1,0 +1,62 @@
+"""Encode texts with a byte-level byte-pair tokenizer, word by word."""
+
+from __future__ import annotations
+
+import json
+import re
+import struct
+
+from shoppulse.llm.memo import Memo
+
+# Marks that a token never shares with a letter before them. An apostrophe can begin a token such as 's.
+_MARKS = ".,;:!?"
+_UNEVEN = re.compile(r" (?=\s|\Z)")
+_WORD_STARTS = re.compile(r"(?= \S)")
+
+
+class BytePairs:
+    """The ids that the tokenizers library gives for whole texts, as little-endian unsigned 32-bit integers.
+
+    Such a tokenizer ends a token before every space that a word follows, so words are encoded
+    alone and remembered. It must split texts by its built-in pattern and add nothing to them.
+    """
+
+    def __init__(self, model: str):
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_str(model)
+        settings = json.loads(model)
+        split = settings["pre_tokenizer"] or {}
+        if (split.get("type"), split.get("use_regex"), split.get("add_prefix_space")) != ("ByteLevel", True, False) \
+                or settings["normalizer"] or settings["model"]["type"] != "BPE":
+            raise ValueError("only byte-level BPE tokenizers without a normalizer or prefix are supported")
+        self._special = [t["content"] for t in settings["added_tokens"]]
+        self._plain = Memo(lambda word: self._encode_word(word, ""))
+        self._spaced = Memo(lambda word: self._encode_word(word, " "))
+
+    def encode(self, text: str) -> bytes:
+        if any(s in text for s in self._special):
+            return self._ids(text)
+        if _UNEVEN.search(text):  # runs of white space: only their last space belongs to the next word
+            first, *rest = _WORD_STARTS.split(text)
+            rest = [word[1:] for word in rest]
+        else:
+            first, *rest = text.split(" ")
+        return self._plain[first] + b"".join(map(self._spaced.__getitem__, rest))
+
+    def _ids(self, text: str) -> bytes:
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode_word(self, word: str, space: str) -> bytes:
+        words = self._spaced if space else self._plain
+        if word.isascii() and word.isalpha():  # one token run: the pattern has nothing to split
+            ids = [t.id for t in self._tokenizer.model.tokenize(("Ġ" if space else "") + word)]
+            return struct.pack(f"<{len(ids)}I", *ids)
+        head, line_end, tail = word.partition("\n")
+        if head and tail and not head[-1].isspace() and not tail[0].isspace():
+            return words[head] + self._plain[line_end] + self._plain[tail]
+        stem = word.rstrip(_MARKS)
+        if len(stem) < len(word) and stem[-1:].isascii() and stem[-1:].isalpha():
+            return words[stem] + self._plain[word[len(stem):]]
+        return self._ids(space + word)

@@ -31,6 +31,7 @@ from shoppulse.session import scratch_path
 PASS_ANCHORS, CLUSTER, LIST_ROWS, STEP = 1 << 15, 256, 1 << 16, 2048
 
 _FOUND = "query long, vec_id long, score long"
+_MINED = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
 
 
 @dataclass
@@ -163,17 +164,19 @@ def hard_negatives(rows: DataFrame, anchors: Column, positives: int = 5, negativ
     chosen = staged(rows.where("anchor").groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("a"))
                     .select("vec_id", "a.*"), "anchors")
     rows = rows.select("vec_id", "label", "vector")
-    out = scratch_path(rows.sparkSession, "negatives")
-    done = None
-    while done is None or len(done) == PASS_ANCHORS:
-        left = chosen if done is None else chosen.where(F.col("vec_id") > int(done[-1]))
+    spark, out = rows.sparkSession, scratch_path(rows.sparkSession, "negatives")
+    spark.createDataFrame([], _MINED).write.parquet(out)
+    last = None
+    while True:
+        left = chosen if last is None else chosen.where(F.col("vec_id") > last)
         table = left.orderBy("vec_id").limit(PASS_ANCHORS).toArrow()
-        done = table.column("vec_id").to_numpy()
+        if not len(table):
+            return spark.read.schema(_MINED).parquet(out)
+        ids = table.column("vec_id").to_numpy()
         vectors = matrix(table.column("vector").combine_chunks(), width)
-        _mine(rows, done, table.column("label").to_numpy(), vectors, positives, negatives, low, high).write.mode(
+        _mine(rows, ids, table.column("label").to_numpy(), vectors, positives, negatives, low, high).write.mode(
             "append").parquet(out)
-    return rows.sparkSession.read.schema(
-        "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long").parquet(out)
+        last = int(ids[-1])
 
 
 def _mine(rows: DataFrame, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, positives: int, negatives: int,

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import codes, decontaminate, jaccard, lines, pieces, quality, repeats, shards, tokens, toxicity, urls
+from shoppulse.llm import codes, decontaminate, jaccard, lines, packing, pieces, quality, repeats, shards, tokens, toxicity, urls
 from shoppulse.sources.tables import read_table
 
 
@@ -89,3 +89,9 @@ def vector_codes(spark: SparkSession, base: str) -> DataFrame:
     return codes.with_label_error(coded).select(
         "vec_id", F.array_join(F.transform("numbers", byte), "").alias("code"), "error", "label_error",
         F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Where each piece of each document lies when all are packed into sequences of 2048 tokens."""
+    pieces_ = packing.encode_pieces(read_table(spark, base, "documents"), _model("byte_bpe_50k.json"))
+    return packing.pack(pieces_.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
