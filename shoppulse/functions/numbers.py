@@ -19,7 +19,8 @@ def is_decimal_text(text) -> Column:
 def cents(text, precision: int = 16) -> Column:
     """Decimal text rounded half up to cents; null when it is not a number."""
     text = _col(text)
-    exact = F.when(is_decimal_text(text), text.try_cast("decimal(38,10)"))
+    # The third decimal alone decides; any more would be rounded themselves.
+    exact = F.when(is_decimal_text(text), F.regexp_extract(text, r"^[^.]*(\.[0-9]{0,3})?", 0).try_cast("decimal(38,3)"))
     return F.round(exact, 2).try_cast(f"decimal({precision},2)")
 
 

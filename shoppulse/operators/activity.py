@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoppulse.functions.time import date_text, day_number
+
 DAU_COLUMNS = ["log_date", "mid", "log_hour", "ts", "log_id", "uid", "is_new", "ar", "ba", "ch", "md",
                "os", "vc", "entry", "loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip_ms"]
 
@@ -51,8 +53,8 @@ def dau_by_channel(daily_active: DataFrame) -> DataFrame:
 
 
 def first_dates(daily_active: DataFrame) -> DataFrame:
-    """Each device's first active date."""
-    return daily_active.groupBy("mid").agg(F.min("log_date").alias("first_date"))
+    """Each device's first active date, by the calendar (far-off years don't sort as text)."""
+    return daily_active.groupBy("mid").agg(F.min_by("log_date", day_number("log_date")).alias("first_date"))
 
 
 def new_devices_by_date(daily_active: DataFrame) -> DataFrame:
@@ -62,13 +64,12 @@ def new_devices_by_date(daily_active: DataFrame) -> DataFrame:
 
 def new_devices_on_date(daily_active: DataFrame, day: str) -> DataFrame:
     """Devices active on ``day`` and on no earlier day (the ``is_new`` flag is ignored)."""
-    return (daily_active.where(F.col("log_date") <= day)
-            .groupBy("mid").agg(F.min("log_date").alias("first_date"))
+    return (first_dates(daily_active.where(day_number("log_date") <= day_number(F.lit(day))))
             .where(F.col("first_date") == day).select("mid"))
 
 
 def known_devices_before(daily_active: DataFrame, day: str) -> DataFrame:
-    return daily_active.where(F.col("log_date") < day).select("mid").distinct()
+    return daily_active.where(day_number("log_date") < day_number(F.lit(day))).select("mid").distinct()
 
 
 def device_next_day_retention(daily_active: DataFrame) -> DataFrame:
@@ -78,11 +79,11 @@ def device_next_day_retention(daily_active: DataFrame) -> DataFrame:
     after it is present; the per-date totals are then a tiny aggregate.
     """
     by_device = Window.partitionBy("mid")
-    days = daily_active.select("mid", F.col("log_date").cast("date").alias("d"))
+    days = daily_active.select("mid", day_number("log_date").alias("d"))
     flagged = (days.withColumn("first", F.min("d").over(by_device))
                .groupBy("mid", "first")
-               .agg(F.max(F.col("d") == F.date_add("first", 1)).alias("back")))
-    return (flagged.groupBy(F.col("first").cast("string").alias("log_date"))
+               .agg(F.max(F.col("d") == F.col("first") + 1).alias("back")))
+    return (flagged.groupBy(date_text("first").alias("log_date"))
             .agg(F.count(F.lit(1)).alias("new_devices"),
                  F.count_if("back").alias("retained"))
             .withColumn("retention", F.col("retained") / F.col("new_devices")))

@@ -55,7 +55,7 @@ def capture_order_inserts(entries: DataFrame, database: str = "shopdb") -> DataF
 
 def _field(row, name: str):
     """Value of the last (name, value) pair called ``name`` in a changed row."""
-    return F.element_at(F.filter(row, lambda p: p["name"] == name), -1)["value"]
+    return F.try_element_at(F.filter(row, lambda p: p["name"] == name), F.lit(-1))["value"]
 
 
 def order_status_latest(entries: DataFrame, database: str = "shopdb") -> DataFrame:
@@ -74,3 +74,54 @@ def order_status_latest(entries: DataFrame, database: str = "shopdb") -> DataFra
             .groupBy("id").agg(latest, F.count_distinct("entry_id", "row_index").alias("changes"))
             .select("id", F.col("l")["order_status"].alias("order_status"), F.col("l")["op"].alias("last_op"),
                     F.col("l")["executed_at"].alias("changed_at"), "changes"))
+
+
+def row_changes(entries: DataFrame, database: str = "shopdb") -> DataFrame:
+    """Every inserted, updated or deleted row with its table and ``id``, in log order by (entry_id, row_index)."""
+    changed = entries.where((F.col("entry_type") == "ROWDATA") & (F.col("database_name") == database)
+                            & F.col("op").isin("INSERT", "UPDATE", "DELETE"))
+    return (changed.select("entry_id", "table_name", "op", "executed_at", F.posexplode("rows").alias("row_index", "r"))
+            .select("entry_id", "row_index", "table_name", _field(F.col("r"), "id").alias("id"), "op", "executed_at",
+                    F.filter("r", lambda p: p["name"].isNotNull()).alias("pairs")))
+
+
+def unkeyed_changes(entries: DataFrame, database: str = "shopdb") -> DataFrame:
+    """Changed rows that no table can hold: without a table or an id."""
+    return (row_changes(entries, database).where(F.col("table_name").isNull() | F.col("id").isNull())
+            .withColumn("reason", F.when(F.col("table_name").isNull(), "no_table").otherwise("no_id")))
+
+
+def replayed_rows(entries: DataFrame, known: DataFrame | None = None, database: str = "shopdb") -> DataFrame:
+    """What every changed row looks like after its last change; ``row_values`` is null if it was deleted.
+
+    An insert makes the row anew, an update sets the columns that it names, a delete removes
+    the row. Nothing is replayed one by one: per column the last value counts, and only if it is
+    not older than the row's last insert or delete. Both are found by partial aggregation,
+    so neither the number of changes of a row nor copies of an entry matter. ``known`` holds the
+    rows as they were before the entries.
+    """
+    rows = row_changes(entries, database).where(F.col("table_name").isNotNull() & F.col("id").isNotNull())
+    if known is not None:
+        before = F.transform(F.map_entries("row_values"), lambda e: F.struct(e["key"].alias("name"), e["value"].alias("value")))
+        rows = rows.unionByName(known.select(
+            F.lit(-1).cast("bigint").alias("entry_id"), F.lit(-1).alias("row_index"), "table_name", "id",
+            F.lit("INSERT").alias("op"), F.col("changed_at").alias("executed_at"), before.alias("pairs")))
+    # One event without a name for the row itself, and one for each column that it sets.
+    named = F.transform(F.when(F.col("op") != "DELETE", F.col("pairs")).otherwise(F.slice("pairs", 1, 0)),
+                        lambda p, i: F.struct(p["name"].alias("name"), i.alias("pos"), p["value"].alias("value")))
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("name"), F.lit(-1).alias("pos"),
+                              F.lit(None).cast("string").alias("value")))
+    events = rows.select("table_name", "id", "entry_id", "row_index", "op", "executed_at", F.inline(F.concat(itself, named)))
+    at = F.struct("entry_id", "row_index")
+    columns = (events.groupBy("table_name", "id", "name")
+               .agg(F.max(F.struct(at.alias("at"), "pos", "value", "op", "executed_at")).alias("last"),
+                    F.max(F.when(F.col("name").isNull() & (F.col("op") != "UPDATE"), at)).alias("made")))
+    whole = (columns.groupBy("table_name", "id")
+             .agg(F.max(F.when(F.col("name").isNull(), F.col("last"))).alias("change"), F.max("made").alias("made"),
+                  F.sort_array(F.collect_list(F.when(F.col("name").isNotNull(), F.struct("name", "last")))).alias("set")))
+    valid = F.filter("set", lambda c: F.coalesce(c["last"]["at"] >= F.col("made"), F.lit(True)))
+    return whole.select(
+        "table_name", "id",
+        F.when(F.col("change")["op"] != "DELETE", F.map_from_entries(
+            F.transform(valid, lambda c: F.struct(c["name"], c["last"]["value"])))).alias("row_values"),
+        F.col("change")["executed_at"].alias("changed_at"))

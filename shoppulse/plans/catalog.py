@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.operators import (activity, alerts, changes, documents, employees, graph, logs, offsets, orders,
-                                 sales, search, users, words)
+from shoppulse.operators import (activity, alerts, baskets, changes, documents, employees, graph, logs, offsets, orders,
+                                 sales, search, users, visits, words)
 from shoppulse.plans import reports
 from shoppulse.session import pin
 from shoppulse.sources.tables import read_table
@@ -139,6 +139,18 @@ def device_user_clusters(spark: SparkSession, base: str) -> DataFrame:
     return graph.device_user_clusters(graph.device_user_links(_app_logs(spark, base)))
 
 
+def shopping_funnel(spark: SparkSession, base: str) -> DataFrame:
+    return visits.shopping_funnel(_app_logs(spark, base))
+
+
+def display_click_rates(spark: SparkSession, base: str) -> DataFrame:
+    return visits.display_click_rates(_app_logs(spark, base))
+
+
+def error_free_devices(spark: SparkSession, base: str) -> DataFrame:
+    return visits.error_free_devices(_app_logs(spark, base))
+
+
 # --- orders, lines, users ---------------------------------------------------------
 
 def _orders(spark, base):
@@ -220,6 +232,10 @@ def top_skus_by_revenue(spark: SparkSession, base: str) -> DataFrame:
     return sales.top_skus_by_revenue(_lines(spark, base), _orders(spark, base))
 
 
+def also_bought_products(spark: SparkSession, base: str) -> DataFrame:
+    return baskets.also_bought_products(_lines(spark, base))
+
+
 def sales_by_user_level(spark: SparkSession, base: str) -> DataFrame:
     return sales.sales_by_user_level(sale_detail(spark, base))
 

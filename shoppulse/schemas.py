@@ -59,6 +59,11 @@ STARTUP_BODY = _struct(("common", LOG_COMMON), ("start", LOG_START), ("ts", S))
 # element does not discard the rest of its list.
 ACTIONS_BODY = _struct(("common", LOG_COMMON), ("actions", T.ArrayType(S)), ("ts", S))
 COMMON_BODY = _struct(("common", LOG_COMMON), ("ts", S))
+LOG_PAGE = _struct(("page_id", S), ("item", S), ("item_type", S))
+LOG_DISPLAY = _struct(("display_type", S), ("item", S), ("item_type", S), ("pos_id", S))
+PAGE_BODY = _struct(("common", LOG_COMMON), ("page", LOG_PAGE), ("ts", S))
+DISPLAY_BODY = _struct(("common", LOG_COMMON), ("page", LOG_PAGE), ("displays", T.ArrayType(S)), ("ts", S))
+ERROR_BODY = _struct(("common", LOG_COMMON), ("err", S), ("ts", S))
 
 ORDER_FIELDS = ("id", "province_id", "consignee", "order_comment", "consignee_tel", "order_status",
                 "payment_way", "user_id", "img_url", "total_amount", "expire_time", "delivery_address",
