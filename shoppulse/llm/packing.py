@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,8 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.llm.bytepairs import BytePairs
 from shoppulse.llm.common import importable, map_batches, sized, staged
+from shoppulse.llm.encoders import text_encoder
 
 CAPACITY, END_ID = 2048, 0
 # The linear program: rounds, steps of each, how strongly lengths that are behind are preferred, and long ones.
@@ -152,11 +151,6 @@ class Places:
         return sequence + place // copies, offset + place % copies * length
 
 
-@lru_cache(maxsize=2)
-def _encoder(model: str) -> BytePairs:
-    return BytePairs(model)
-
-
 def encode_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Encode whole texts, end each with ``end_id``, and cut those longer than ``capacity``.
 
@@ -170,11 +164,11 @@ def encode_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY
     end = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = _encoder(model), TaskContext.get().partitionId(), Counter()
+        encode_text, part, seen = text_encoder(model), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py() or "") + end
+                ids = encode_text(text.as_py() or "").astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 first = (total - 1) % capacity + 1
                 for piece, start in enumerate([0, *range(first, total, capacity)]):

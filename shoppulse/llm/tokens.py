@@ -13,7 +13,6 @@ import hashlib
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,40 +23,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.llm.common import map_batches, staged
-from shoppulse.llm.memo import Memo
+from shoppulse.llm.encoders import text_encoder
 from shoppulse.session import scratch_path
 
 END_ID = 2
 DICTIONARY_BYTES = 64 << 10
-# The dictionary alone is fitted on a sample: this many documents, none longer than this.
+# The dictionary alone is fitted on a sample: this many documents, of each a slice of this many characters.
 SAMPLE_DOCS, SAMPLE_CHARS = 2_000, 20_000
 
+# Bytes of text that one file and the task that writes it take, about.
+FILE_TEXT_BYTES = 64 << 20
+
 _MAGIC = b"TOKIDS01"
 _TAIL = "<8s32sQQB"  # magic, dictionary hash, index offset, documents, bytes per id
 _INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("n_tokens", "<u8")])
-_MARKS = ".,;:!?#$%&*|"
 
 _FILES = "part int, path string, n_docs long, n_tokens long, n_bytes long, dictionary_sha256 string"
 
 
-@lru_cache(maxsize=2)
 def _encoder(model: str, width: int):
-    """A function from text to serialized ids; kept for all tasks of a Python worker."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(model)
-
-    def encode(word: str) -> bytes:
-        # White space and marks after a letter always end a token, so their parts are encoded alone.
-        stem = word.rstrip(_MARKS)
-        if stem and len(stem) < len(word) and stem[-1].isalnum():
-            return words[stem] + words[word[len(stem):]]
-        if word.isascii() and not word.islower() and "<|" not in word and word != word.lower():
-            return words[word.lower()]
-        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, f"<u{width}").tobytes()
-
-    words = Memo(encode)
-    return lambda text: b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
+    """A function from text to serialized ids."""
+    encode = text_encoder(model)
+    return lambda text: encode(text).astype(f"<u{width}").tobytes()
 
 
 def _compressor(dictionary: bytes):
@@ -65,9 +52,9 @@ def _compressor(dictionary: bytes):
 
 
 def train_dictionary(docs: DataFrame, model: str, width: int) -> bytes:
-    """Train the shared dictionary on the ids of a bounded sample of documents."""
-    sample = (docs.where(F.length("text") <= SAMPLE_CHARS).orderBy(F.xxhash64("doc_id"), "text")
-              .limit(SAMPLE_DOCS).select("text").coalesce(1))
+    """Train the shared dictionary on the ids of a bounded sample of documents, slices of long ones."""
+    sample = (docs.select(F.xxhash64("doc_id").alias("_order"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+              .orderBy("_order", "text").limit(SAMPLE_DOCS).select("text").coalesce(1))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(model, width)
@@ -86,7 +73,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str | None = None,
     """Encode whole texts and write them in ascending ``doc_id`` order; return the table of files.
 
     Every document ends with ``end_id``; null and empty texts hold nothing else.
-    Repeated rows are written again. Columns but ``doc_id`` and ``text`` are
+    Repeated rows are written again, and rows without an id are left out. Columns but ``doc_id`` and ``text`` are
     ignored. An empty table writes no file. ``path`` must be a folder that all
     executors share; the shared work folder is the default. Each task attempt
     writes a file of its own, and the returned table lists the ones that count.
@@ -129,7 +116,9 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str | None = None,
                 schema=pa.schema([("part", pa.int32()), ("path", pa.string()), ("n_docs", pa.int64()),
                                   ("n_tokens", pa.int64()), ("n_bytes", pa.int64()), ("dictionary_sha256", pa.string())]))
 
-    ordered = docs.where("doc_id IS NOT NULL").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    docs = docs.where("doc_id IS NOT NULL")
+    size = docs.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+    ordered = docs.repartitionByRange(max(8, -(-size // FILE_TEXT_BYTES)), "doc_id").sortWithinPartitions("doc_id")
     files = staged(map_batches(ordered, write, _FILES), "token-files")
     # One small row per file: where its ids start in the whole sequence.
     return files.withColumn("start", F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens"))

@@ -1,15 +1,17 @@
 """Packing: exact ids, every piece once, no overlap, and few sequences."""
 
+import json
 import os
 import random
 import struct
+import unicodedata
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shoppulse.llm.bytepairs import BytePairs
+from shoppulse.llm.encoders import text_encoder
 from shoppulse.llm.packing import _best_fit, encode_pieces, pack, sequences, whole_packing
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -27,16 +29,21 @@ def texts():
     return dict(enumerate(out))
 
 
-def test_ids_are_the_librarys(texts):
-    library, encoder = Tokenizer.from_file(MODEL), BytePairs(open(MODEL, encoding="utf-8").read())
-    for text in texts.values():
-        ids = library.encode(text or "", add_special_tokens=False).ids
-        assert encoder.encode(text or "") == struct.pack(f"<{len(ids)}I", *ids), text
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_are_the_librarys(texts, name):
+    """Also for letters that change when text is normalized, before and after marks."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    library, encode = Tokenizer.from_file(path), text_encoder(open(path, encoding="utf-8").read())
+    changing = [chr(c) for c in range(0xA0, 0x3000) if unicodedata.normalize("NFC", chr(c)) != chr(c) or chr(c).lower() != chr(c)]
+    for text in [*texts.values(), *(f"a{c}, {c}. {c}\u0301! A{c}" for c in changing), "হ\u09df, İ, ΑΣ ΣΑΣ", "a\x1cb \U0001fae8"]:
+        assert encode(text or "").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
 
 
-def test_other_tokenizers_are_refused():
-    with pytest.raises(ValueError):
-        BytePairs(open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read())
+def test_unknown_kinds_are_left_to_the_library():
+    settings = json.loads(open(MODEL, encoding="utf-8").read())
+    settings["pre_tokenizer"]["add_prefix_space"] = True
+    encode = text_encoder(json.dumps(settings))
+    assert encode("Hello World").tolist() == Tokenizer.from_file(MODEL).encode(" Hello World").ids
 
 
 def test_pieces_fill_sequences_without_gaps(spark, texts):
