@@ -49,3 +49,25 @@ def also_bought_products(lines: DataFrame, k: int = 10, block: int = BLOCK_PRODU
     orders = products.groupBy("sku_id").agg(F.count(F.lit(1)).alias("orders"))
     return top.join(orders, "sku_id").select("sku_id", F.col("rank").cast("int").alias("rank"), "also_sku_id",
                                              "common_orders", (F.col("common_orders") / F.col("orders")).alias("share"))
+
+
+def abandoned_carts(actions: DataFrame, orders: DataFrame, lines: DataFrame, offset_hours: int = 8) -> DataFrame:
+    """Products that a user put into the cart and neither removed nor bought at that time or later.
+
+    Only the last of each kind of event matters, so each is a partially aggregated maximum
+    per user and product. ``create_time`` of an order is local time without a zone.
+    """
+    carts = (actions.where(F.col("uid").isNotNull() & F.col("item").isNotNull() & (F.col("item_type") == "sku_id"))
+             .groupBy(F.col("uid").alias("user_id"), F.col("item").alias("sku_id"))
+             .agg(F.max(F.when(F.col("action_id") == "cart_add", F.col("action_ts"))).alias("added_at"),
+                  F.max(F.when(F.col("action_id") == "cart_remove", F.col("action_ts"))).alias("removed_at"))
+             .where("added_at IS NOT NULL AND (removed_at IS NULL OR removed_at < added_at)"))
+    wall = F.when(F.col("create_date").isNotNull(), F.try_to_timestamp("create_time", F.lit("yyyy-MM-dd HH:mm:ss")))
+    placed = (orders.where(F.col("id") != "").select(
+        F.col("id").alias("order_id"), "user_id", (F.unix_millis(wall) - offset_hours * 3_600_000).alias("ordered_at"))
+        .where("ordered_at IS NOT NULL AND user_id IS NOT NULL"))
+    bought = (order_products(lines).join(placed, "order_id").groupBy("user_id", "sku_id")
+              .agg(F.max("ordered_at").alias("ordered_at")))
+    keys = (carts["user_id"].cast("string") == bought["user_id"]) & (carts["sku_id"] == bought["sku_id"])
+    return (carts.join(bought, keys & (bought["ordered_at"] >= carts["added_at"]), "left_anti")
+            .select("user_id", "sku_id", "added_at"))

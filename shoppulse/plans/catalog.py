@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from shoppulse.operators import (activity, alerts, baskets, changes, documents, employees, graph, logs, offsets, orders,
                                  sales, search, users, visits, words)
-from shoppulse.plans import reports
-from shoppulse.session import pin
-from shoppulse.sources.tables import read_table
+from shoppulse.plans import daily_runs, mirror, reports, shop
+from shoppulse.session import pin, scratch_path
+from shoppulse.sources.tables import read_table, table_path
 from shoppulse.sources.topics import TOPIC_TABLES, from_offsets, read_topics
 
 REPORT_DATE = "2024-03-06"
@@ -135,6 +135,10 @@ def alerts_by_day(spark: SparkSession, base: str) -> DataFrame:
     return alerts.alerts_by_day(shared_device_alerts(spark, base))
 
 
+def orders_of_alerted_users(spark: SparkSession, base: str) -> DataFrame:
+    return alerts.orders_of_alerted_users(shared_device_alerts(spark, base), _orders(spark, base))
+
+
 def device_user_clusters(spark: SparkSession, base: str) -> DataFrame:
     return graph.device_user_clusters(graph.device_user_links(_app_logs(spark, base)))
 
@@ -236,6 +240,10 @@ def also_bought_products(spark: SparkSession, base: str) -> DataFrame:
     return baskets.also_bought_products(_lines(spark, base))
 
 
+def abandoned_carts(spark: SparkSession, base: str) -> DataFrame:
+    return baskets.abandoned_carts(logs.parse_actions(_app_logs(spark, base)), _orders(spark, base), _lines(spark, base))
+
+
 def sales_by_user_level(spark: SparkSession, base: str) -> DataFrame:
     return sales.sales_by_user_level(sale_detail(spark, base))
 
@@ -275,6 +283,29 @@ def order_status_latest(spark: SparkSession, base: str) -> DataFrame:
     return changes.order_status_latest(read_table(spark, base, "binlog_entries"))
 
 
+def mirror_shop_database(spark: SparkSession, base: str) -> DataFrame:
+    """Run the mirror job over the whole change log and read the copied tables."""
+    out = scratch_path(spark, "mirror")
+    mirror.mirror_database(spark, table_path(base, "binlog_entries"), out)
+    return mirror.read_mirror(spark, out)
+
+
+# --- whole jobs --------------------------------------------------------------------
+
+def order_value_daily_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Run the order value job for every day of the topic and report what each run read."""
+    out = scratch_path(spark, "daily-runs")
+    daily_runs.run_all_days(spark, table_path(base, "order_msgs"), table_path(base, "consumer_offsets"), out)
+    return daily_runs.read_runs(spark, out)
+
+
+def shop_daily_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Build all tables of the shop from logs and database changes and read the daily totals."""
+    out = scratch_path(spark, "shop")
+    shop.build_shop(spark, table_path(base, "app_logs"), table_path(base, "binlog_entries"), out)
+    return shop.read_totals(spark, out)
+
+
 # --- dashboards and search ---------------------------------------------------------
 
 def realtime_total_report(spark: SparkSession, base: str, day: str = REPORT_DATE) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoppulse import schemas
-from shoppulse.operators import changes, orders, sales, users
+from shoppulse.operators import changes, orders, users
 from shoppulse.session import pin
 from shoppulse.sinks.tables import latest_per_key, read_or_none, write_batch
 from shoppulse.sources.topics import from_offsets
@@ -100,77 +100,6 @@ def read_user_dimension(spark: SparkSession, table: str) -> DataFrame:
         *users.DIMENSION_COLUMNS)
 
 
-# --- sale detail -------------------------------------------------------------------------------
-
-PAIR_ORDER = ["l_at", "l_tp", "l_to", "o_at", "o_tp", "o_to"]
-
-
-SALE_STORE_HOUR = 3600  # stored orders and lines are partitioned by hour of arrival
-
-
-def _store_by_hour(rows: DataFrame, at: str, path: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Store a batch's rows by hour of arrival; those of the batch and those of the others, as stored."""
-    stored = T.StructType([*rows.schema.fields, T.StructField("arrival_hour", T.LongType()), T.StructField("batch_id", T.LongType())])
-    hour = F.floor(F.unix_seconds(at) / SALE_STORE_HOUR)
-    write_batch(rows.where(F.col(at).isNotNull()).withColumn("arrival_hour", hour), path, batch_id, ["arrival_hour"])
-    found = rows.sparkSession.read.schema(stored).parquet(path)
-    return found.where(F.col("batch_id") == batch_id), found.where(F.col("batch_id") != batch_id)
-
-
-def _near(history: DataFrame, fresh: DataFrame, at: str, max_gap_seconds: int) -> DataFrame:
-    """The stored hours that can hold partners of the fresh rows."""
-    first, last = (F.floor((F.unix_seconds(at) + gap) / SALE_STORE_HOUR) for gap in (-max_gap_seconds - 1, max_gap_seconds + 1))
-    hours = fresh.select(F.explode(F.sequence(first, last))).distinct().collect()
-    return history.where(F.col("arrival_hour").isin([row[0] for row in hours]))
-
-
-def sale_detail_stream(spark: SparkSession, orders_path: str, lines_path: str, user_versions: str, table: str,
-                       store: str, checkpoint: str, trigger: dict | None = None,
-                       max_files_per_trigger: int | None = None, max_gap_seconds: int = sales.MAX_GAP_SECONDS):
-    """Join the order and line streams within 180 s of arrival, in either order.
-
-    Orders and lines are appended to ``store`` per batch, partitioned by hour of
-    arrival. A batch's lines meet all stored orders and its orders all earlier
-    lines, of which only the hours around the batch's own rows are read. So a topic
-    partition may trail the others by any time and loses no sale. Each batch of
-    matched pairs keeps the earliest pair per line id, looks up the user version
-    current at the later of the two arrivals, and appends the rows as the batch's
-    own folder in ``dt`` partitions; readers keep the earliest pair per
-    ``order_detail_id``, so replays and later user versions never rewrite a written row.
-    """
-    band = F.expr(f"INTERVAL {max_gap_seconds} SECONDS")
-
-    def join(l_: DataFrame, o: DataFrame) -> DataFrame:
-        l_, o = l_.drop("arrival_hour", "batch_id"), o.drop("arrival_hour", "batch_id")
-        return l_.join(o, (F.col("order_id") == F.col("o_id")) & F.col("l_at").between(F.col("o_at") - band, F.col("o_at") + band))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new_orders = sales.sale_orders(orders.parse_orders(batch.where(~F.col("is_line")).drop("is_line")))
-        new_lines = sales.sale_lines(orders.parse_order_lines(batch.where("is_line").drop("is_line")))
-        o, old_o = _store_by_hour(new_orders, "o_at", f"{store}/orders", batch_id)
-        l_, old_l = _store_by_hour(new_lines, "l_at", f"{store}/lines", batch_id)
-        pairs = (join(l_, o).unionByName(join(l_, _near(old_o, l_, "l_at", max_gap_seconds)))
-                 .unionByName(join(_near(old_l, o, "o_at", max_gap_seconds), o)))
-        keep = ["order_id", "sku_id", "sku_name", "sku_price", "order_status", "create_time", "user_id", "dt"]
-        best = (pairs.groupBy("order_detail_id").agg(F.min(F.struct(*PAIR_ORDER, *keep)).alias("b"))
-                .select("order_detail_id", *[F.col("b")[c].alias(c) for c in PAIR_ORDER + keep])
-                .withColumn("as_of", F.greatest("l_at", "o_at")))
-        versions = read_or_none(spark, user_versions)
-        if versions is None:
-            versions = orders.parse_users(spark.createDataFrame([], schemas.TOPIC_MESSAGES))
-        enriched = sales.enrich_at_arrival(best, versions)
-        write_batch(enriched.select(*PAIR_ORDER, *sales.SALE_COLUMNS), table, batch_id, ["dt"])
-
-    order_source, line_source = (read_stream(spark, path, schemas.TOPIC_MESSAGES, max_files_per_trigger).withColumn("is_line", F.lit(is_line))
-                                 for path, is_line in ((orders_path, False), (lines_path, True)))
-    return start_batches(order_source.unionByName(line_source), handle, checkpoint, trigger, "sale_detail")
-
-
-def read_sale_detail(spark: SparkSession, table: str) -> DataFrame:
-    rows = spark.read.parquet(table).withColumn("dt", F.col("dt").cast("string")).drop("batch_id")
-    return latest_per_key(rows, ["order_detail_id"], PAIR_ORDER, keep="min").select(*sales.SALE_COLUMNS)
-
-
 # --- hourly order value with stored offsets ------------------------------------------------------
 
 COMMIT_SCHEMA = T.StructType([
