@@ -27,7 +27,7 @@ def made_up_logs(rng, n=900):
 
 
 def test_funnel_equals_a_walk_through_each_visit(spark):
-    bodies = made_up_logs(random.Random(1))
+    bodies = made_up_logs(random.Random(1), 3000)
     users = defaultdict(set)
     for b in map(json.loads, bodies):
         if b["common"]["mid"] and isinstance(b.get("page"), dict):
