@@ -66,10 +66,13 @@ def map_batches(df: DataFrame, func: Callable, schema: str) -> DataFrame:
 
 
 def copies(docs: DataFrame) -> DataFrame:
-    """Documents whose whole text an earlier one has: ``doc_id`` and ``first``, the smallest such id."""
+    """Documents whose whole text an earlier one has.
+
+    Returns ``doc_id``, ``first`` (the smallest such id) and ``text_key``, the text's ``xxhash64``.
+    """
     text = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"), F.length("text").alias("n"))
     keys = staged(docs.select("doc_id", text.alias("key")), "text-keys")
     first = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     # Staged, so that a text with very many copies can be split over tasks.
     return (keys.join(sized(staged(first.select("key", "first"), "repeated-texts")), "key").where(F.col("doc_id") > F.col("first"))
-            .select("doc_id", "first").distinct())
+            .select("doc_id", "first", F.col("key.a").alias("text_key")).distinct())

@@ -118,15 +118,26 @@ def test_benchmark_windows_are_found(spark, docs, empty, texts):
     assert decontaminate.benchmark_hits(empty, bench).count() == 0
 
 
-def test_passages_of_earlier_documents_are_removed(docs, empty, texts):
-    first, want = {}, {}
-    for i in sorted(texts):
-        w, gone = words(texts[i]), set()
+@pytest.mark.parametrize("tree_rows", [5_000, 2])  # the second makes all shared prefixes longer
+def test_passages_of_earlier_documents_are_removed(spark, docs, empty, texts, tree_rows, monkeypatch):
+    monkeypatch.setattr(repeats, "TREE_ROWS", tree_rows)
+    long = next(t for t in texts.values() if t and 120 < len(words(t)) < 1000)
+    # Texts that repeat themselves, and two texts and a repeated row under one id.
+    more = [(1000, "a b " * 300), (1001, "x " + "b a " * 70), (1002, long), (1002, "new " + long), (1003, long + " end"), (1003, long + " end")]
+    rows = sorted([*texts.items(), *more], key=lambda r: r[0])
+    first, want = {}, []
+    for i, t in rows:
+        w = words(t)
+        for k in range(len(w) - 49):
+            first.setdefault(tuple(w[k:k + 50]), i)
+    for i, t in rows:
+        w, gone = words(t), set()
         for k in range(len(w) - 49):
-            if first.setdefault(tuple(w[k:k + 50]), i) < i:
+            if first[tuple(w[k:k + 50])] < i:
                 gone.update(range(k, k + 50))
-        want[i] = (len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone))
-    assert {r.doc_id: tuple(r)[1:] for r in repeats.drop_repeats(docs).collect()} == want
+        want.append((i, len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone)))
+    extra = spark.createDataFrame([(i, t, "x", 1, None) for i, t in more], SCHEMA)
+    assert sorted(map(tuple, repeats.drop_repeats(docs.unionByName(extra)).collect())) == sorted(want)
     assert repeats.drop_repeats(empty).count() == 0
 
 
