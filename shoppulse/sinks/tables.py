@@ -19,7 +19,8 @@ from shoppulse.session import scratch_path
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    # Static: the whole folder is replaced, and Spark marks it as complete.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path.rstrip('/')}/batch_id={batch_id}")

@@ -12,7 +12,8 @@ from shoppulse import schemas
 from shoppulse.operators import orders, sales
 from shoppulse.operators.users import usable_user
 from shoppulse.session import pin
-from shoppulse.sinks.tables import latest_per_key, read_or_none, write_batch
+from shoppulse.sinks.snapshots import StreamTable, append_batch, current_rows
+from shoppulse.sinks.tables import read_or_none, write_batch
 from shoppulse.streaming.common import read_stream, run_of, start_batches
 
 PAIR_ORDER = ["l_at", "l_tp", "l_to", "o_at", "o_tp", "o_to"]
@@ -20,6 +21,11 @@ PAIR_VALUES = ["order_id", "sku_id", "sku_name", "sku_price", "order_status", "c
 # Arrival times may step back this much within a partition.
 STEP_BACK_SECONDS = 60
 USER_BUCKETS = 16
+_KINDS = {"l_at": "timestamp", "o_at": "timestamp", "l_tp": "int", "o_tp": "int", "l_to": "bigint", "o_to": "bigint",
+          "sku_price": "double", "user_age": "int", "age": "bigint"}
+SALE_DETAIL = StreamTable(
+    ", ".join(f"{c} {_KINDS.get(c, 'string')}" for c in (*PAIR_ORDER, *sales.SALE_COLUMNS, "age")),
+    keys=("order_detail_id",), order=(*PAIR_ORDER, "age"), keep="min", partition_by="dt")
 _PROGRESS = "source string, topic_partition int, reached timestamp"
 
 
@@ -105,8 +111,8 @@ def sale_detail_stream(spark: SparkSession, orders_path: str, lines_path: str, u
                               .groupBy("user_id").agg(F.min("as_of_").alias("as_of_")), "user_id")
         again = concerned.where(F.col("as_of") >= F.col("as_of_")).select(best.columns)
         rows = sales.enrich_at_arrival(best.unionByName(again), known.where(F.col("batch_id") <= batch_id))
-        write_batch(rows.select(*PAIR_ORDER, *sales.SALE_COLUMNS, F.lit(-batch_id).cast("bigint").alias("age")),
-                    f"{table}/run={run_of(batch)}", batch_id, ["dt"])
+        append_batch(batch, rows.select(*PAIR_ORDER, *sales.SALE_COLUMNS, F.lit(-batch_id).cast("bigint").alias("age")),
+                     SALE_DETAIL, table, batch_id)
 
         fresh = batch.groupBy("source", "topic_partition").agg(F.max("arrived_at").alias("reached"))
         progress = pin(carried.read("progress", _PROGRESS).unionByName(fresh).groupBy("source", "topic_partition")
@@ -123,13 +129,6 @@ def sale_detail_stream(spark: SparkSession, orders_path: str, lines_path: str, u
     return start_batches(sources[0].unionByName(sources[1]).unionByName(sources[2]), handle, checkpoint, trigger, "sale_detail")
 
 
-SALE_TABLE = T.StructType([
-    *[T.StructField(c, {"at": T.TimestampType(), "tp": T.IntegerType(), "to": T.LongType()}[c[2:]]) for c in PAIR_ORDER],
-    *[T.StructField(c, {"sku_price": T.DoubleType(), "user_age": T.IntegerType()}.get(c, T.StringType())) for c in sales.SALE_COLUMNS],
-    T.StructField("age", T.LongType())])
-
-
 def read_sale_detail(spark: SparkSession, table: str) -> DataFrame:
     """One row per order line: its earliest pair of messages, as last written."""
-    rows = spark.read.schema(SALE_TABLE).parquet(table)
-    return latest_per_key(rows, ["order_detail_id"], [*PAIR_ORDER, "age"], keep="min").select(*sales.SALE_COLUMNS)
+    return current_rows(spark, SALE_DETAIL, table).select(*sales.SALE_COLUMNS)

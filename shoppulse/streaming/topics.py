@@ -11,11 +11,16 @@ from pyspark.sql import types as T
 from shoppulse import schemas
 from shoppulse.operators import changes, orders, users
 from shoppulse.session import pin
-from shoppulse.sinks.tables import latest_per_key, read_or_none, write_batch
+from shoppulse.sinks.snapshots import StreamTable, append_batch, current_rows
+from shoppulse.sinks.tables import read_or_none, write_batch
 from shoppulse.sources.topics import from_offsets
 from shoppulse.streaming.common import read_stream, run_of, start_batches
 
 USER_BUCKETS = 16
+USER_DIMENSION = StreamTable(
+    ", ".join(["id string, arrived_at timestamp, topic_partition int, topic_offset bigint",
+               *[f"{c} string" for c in schemas.USER_FIELDS if c != "id"], "id_bucket int"]),
+    keys=("id",), order=("arrived_at", "topic_partition", "topic_offset"), keep="max", partition_by="id_bucket")
 
 
 # --- raw ingest ----------------------------------------------------------------------------
@@ -84,20 +89,17 @@ def user_dimension_stream(spark: SparkSession, topic_path: str, table: str, vers
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = orders.parse_users(batch)
-        write_batch(parsed, versions, batch_id)
+        write_batch(parsed, f"{versions}/run={run_of(batch)}", batch_id)
         usable = parsed.where(users.usable_user(parsed))
-        latest = latest_per_key(usable, ["id"], ["arrived_at", "topic_partition", "topic_offset"], keep="max")
-        write_batch(latest.withColumn("id_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets))), table, batch_id,
-                    ["id_bucket"])
+        bucketed = usable.withColumn("id_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+        append_batch(batch, USER_DIMENSION.winners(bucketed), USER_DIMENSION, table, batch_id)
 
     source = read_stream(spark, topic_path, schemas.TOPIC_MESSAGES, max_files_per_trigger)
     return start_batches(source, handle, checkpoint, trigger, "user_dimension")
 
 
 def read_user_dimension(spark: SparkSession, table: str) -> DataFrame:
-    rows = spark.read.parquet(table).drop("batch_id", "id_bucket")
-    return latest_per_key(rows, ["id"], ["arrived_at", "topic_partition", "topic_offset"], keep="max").select(
-        *users.DIMENSION_COLUMNS)
+    return current_rows(spark, USER_DIMENSION, table).select(*users.DIMENSION_COLUMNS)
 
 
 # --- hourly order value with stored offsets ------------------------------------------------------
