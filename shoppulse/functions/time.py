@@ -103,6 +103,15 @@ def hour_of_datetime_text(text) -> Column:
     return F.when(is_datetime_text(text), F.substring(_col(text), 12, 2))
 
 
+def datetime_text_ms(text, offset_hours: int = 8) -> Column:
+    """Epoch milliseconds of a local ``yyyy-MM-dd HH:mm:ss`` text, null for other layouts or impossible times."""
+    text = _col(text)
+    hour, minute, second = (F.substring(text, at, 2).try_cast("int") for at in (12, 15, 18))
+    seconds = (hour - offset_hours) * 3600 + minute * 60 + second
+    day = F.unix_date(parse_date_text(date_of_datetime_text(text))).cast("bigint")
+    return F.when((hour < 24) & (minute < 60) & (second < 60), day * MS_PER_DAY + seconds * 1000)
+
+
 def parse_date_text(text) -> Column:
     """A ``yyyy-MM-dd`` date, null for other layouts or impossible dates."""
     text = _col(text)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoppulse import schemas
 from shoppulse.functions.json import decoded, json_int, object_keys, parsed_once
-from shoppulse.session import work_dir
+from shoppulse.session import pin
 
 
 def device_user_links(logs: DataFrame) -> DataFrame:
@@ -29,10 +29,10 @@ def device_clusters(links: DataFrame) -> DataFrame:
     changes. All steps are joins plus partially aggregated ``min``; a device
     shared by many users, or a label shared by a large component, is a skewed
     key that the adaptive skew-join handling splits. Each round's labels are
-    checkpointed to the shared folder so lineage stays short.
+    checkpointed to the shared folder so lineage stays short. ``links`` are read in
+    every round and should be stored.
     """
-    work_dir(links.sparkSession)
-    edges = links.select("mid", "uid").checkpoint(eager=True)
+    edges = links.select("mid", "uid")
     labels = edges.select("mid").distinct().withColumn("label", F.col("mid")).checkpoint(eager=True)
     while True:
         by_user = edges.join(labels, "mid").groupBy("uid").agg(F.min("label").alias("label"))
@@ -51,9 +51,11 @@ def device_clusters(links: DataFrame) -> DataFrame:
 
 def device_user_clusters(links: DataFrame) -> DataFrame:
     """Per device: its cluster (smallest device id) and the cluster's device and user counts."""
+    links = pin(links)
     labels = device_clusters(links)
     users = (links.join(labels, "mid").select("uid", "label").distinct()
              .groupBy("label").agg(F.count(F.lit(1)).alias("cluster_users")))
     devices = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_devices"))
-    return (labels.join(devices, "label").join(users, "label")
+    # The two counts are joined first: one row per cluster meets the many devices of a large one.
+    return (labels.join(devices.join(users, "label"), "label")
             .select("mid", F.col("label").alias("cluster"), "cluster_devices", "cluster_users"))

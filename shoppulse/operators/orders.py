@@ -51,6 +51,14 @@ def accepted_orders(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("verdict") == "ok")
 
 
+def first_accepted(orders: DataFrame) -> DataFrame:
+    """One row per order id: of several accepted messages, the one that arrived first."""
+    first = F.min(F.struct("arrived_at", "topic_partition", "topic_offset", "user_id", "create_date", "create_time",
+                           "total_amount")).alias("o")
+    return (accepted_orders(orders).where(F.col("id") != "").groupBy(F.col("id").alias("order_id"))
+            .agg(first).select("order_id", "o.*"))
+
+
 def order_rejects(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("verdict") != "ok")
 

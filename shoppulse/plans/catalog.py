@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.operators import (activity, alerts, baskets, changes, documents, employees, graph, logs, offsets, orders,
+from shoppulse.operators import (activity, alerts, baskets, changes, credit, documents, employees, graph, logs, offsets, orders,
                                  sales, search, users, visits, words)
 from shoppulse.plans import daily_runs, mirror, reports, shop
 from shoppulse.session import pin, scratch_path
@@ -106,29 +106,34 @@ def approx_top_favored_items(spark: SparkSession, base: str, k: int = 20) -> Dat
     return counts.orderBy(F.desc("favors_est"), F.asc("item")).limit(k)
 
 
-def _usable_actions(spark, base, by_arrival=False, seeds_only=False):
-    """Usable action logs, parsed once and pinned: the alert rule reads them
-    several times, and each re-read would otherwise rescan every log body.
-    With ``seeds_only`` just the logs whose text names the trigger (one pass)."""
-    needles = ('"actions"', alerts.TRIGGER_ACTION) if seeds_only else ('"actions"',)
-    usable = alerts.usable_action_logs(logs.parse_action_logs(_app_logs(spark, base), needles), by_arrival)
-    return usable if seeds_only else pin(usable)
+def _usable_actions(spark, base, *needles, by_arrival=False):
+    """Usable action logs whose text names all ``needles``; others aren't parsed."""
+    return alerts.usable_action_logs(logs.parse_action_logs(_app_logs(spark, base), ('"actions"', *needles)), by_arrival)
+
+
+def _alert_inputs(spark, base, by_arrival=False):
+    """All action logs, and the few that can hold the trigger.
+
+    The rule reads the second first. It then needs the others for suspect users only,
+    so they are filtered as they are scanned and never stored."""
+    return {"usable": _usable_actions(spark, base, by_arrival=by_arrival),
+            "seeds": _usable_actions(spark, base, alerts.TRIGGER_ACTION, by_arrival=by_arrival)}
 
 
 def suspect_device_users(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.suspect_device_users(_usable_actions(spark, base))
+    return alerts.suspect_device_users(**_alert_inputs(spark, base))
 
 
 def alert_windows(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.alert_windows(_usable_actions(spark, base, seeds_only=True))
+    return alerts.alert_windows(_usable_actions(spark, base, alerts.TRIGGER_ACTION))
 
 
 def shared_device_alerts(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.shared_device_alerts(_usable_actions(spark, base))
+    return alerts.shared_device_alerts(**_alert_inputs(spark, base))
 
 
 def shared_device_alerts_by_arrival(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.shared_device_alerts(_usable_actions(spark, base, by_arrival=True))
+    return alerts.shared_device_alerts(**_alert_inputs(spark, base, by_arrival=True))
 
 
 def alerts_by_day(spark: SparkSession, base: str) -> DataFrame:
@@ -244,6 +249,10 @@ def abandoned_carts(spark: SparkSession, base: str) -> DataFrame:
     return baskets.abandoned_carts(logs.parse_actions(_app_logs(spark, base)), _orders(spark, base), _lines(spark, base))
 
 
+def order_value_by_last_visit(spark: SparkSession, base: str) -> DataFrame:
+    return credit.order_value_by_last_visit(_app_logs(spark, base), _orders(spark, base))
+
+
 def sales_by_user_level(spark: SparkSession, base: str) -> DataFrame:
     return sales.sales_by_user_level(sale_detail(spark, base))
 

@@ -60,18 +60,19 @@ def kafka_stream(spark: SparkSession, servers: str, topics: list[str], starting:
                       F.col("timestamp").alias("arrived_at"), F.col("value").cast("string").alias("value"))
 
 
-def starting_offsets_json(offsets: DataFrame, group_id: str) -> str:
-    """Kafka ``startingOffsets`` JSON for a group's stored offsets.
+def starting_offsets_json(offsets: DataFrame, group_id: str, partitions: dict[str, int]) -> str:
+    """Kafka ``startingOffsets`` JSON: a start for every partition of the topics in ``partitions``.
 
-    One row per (topic, partition), so the collected table is bounded by the
-    number of partitions. Partitions without a stored offset are left out and
-    start from the earliest message.
+    ``partitions`` tells how many each topic has; Kafka readers want all of them named. Those
+    without a stored offset start from the earliest message (-2). One row per (topic,
+    partition) is collected.
     """
     stored = (offsets.where(F.col("group_id") == group_id).groupBy("topic", "topic_partition")
               .agg(F.max("until_offset").alias("until_offset")).collect())
-    by_topic: dict[str, dict[str, int]] = {}
+    by_topic = {topic: {str(i): -2 for i in range(n)} for topic, n in partitions.items()}
     for row in stored:
-        by_topic.setdefault(row["topic"], {})[str(row["topic_partition"])] = int(row["until_offset"])
+        if row["topic"] in by_topic:
+            by_topic[row["topic"]][str(row["topic_partition"])] = int(row["until_offset"])
     return json.dumps(by_topic)
 
 

@@ -13,12 +13,12 @@ from tests.conftest import data_dir
 def test_starting_offsets_match_stored_offsets(spark):
     base = data_dir("sf0.001")
     offsets = read_table(spark, base, "consumer_offsets")
-    got = json.loads(starting_offsets_json(offsets, "gmv_app"))
-    want = {}
-    for r in offsets.where(F.col("group_id") == "gmv_app").collect():
-        part = want.setdefault(r.topic, {})
+    got = json.loads(starting_offsets_json(offsets, "gmv_app", {"ORDER_INFO": 9}))
+    want = {"ORDER_INFO": {str(i): -2 for i in range(9)}}
+    for r in offsets.where((F.col("group_id") == "gmv_app") & (F.col("topic") == "ORDER_INFO")).collect():
+        part = want[r.topic]
         part[str(r.topic_partition)] = max(part.get(str(r.topic_partition), r.until_offset), r.until_offset)
-    assert got == want
+    assert got == want and -2 in got["ORDER_INFO"].values()
 
 
 def test_restart_read_starts_at_stored_offset(spark):
