@@ -37,12 +37,14 @@ def shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MI
     return lost.groupBy("doc_id").agg(F.collect_set("key").alias("_lost"))
 
 
-def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS,
+                      counts: bool = True) -> DataFrame:
     """The documents without the lines they share, with ``n_lines`` and ``n_dropped`` added.
 
     A null text is one empty line and becomes an empty text. Short lines always
     stay, as does every line of a document that holds the largest id of its key.
-    Rows are documents: each ``doc_id`` is expected once. Other columns pass through.
+    Rows are documents: each ``doc_id`` is expected once. Other columns pass through;
+    those named like the two counts are replaced by them, or kept if ``counts`` is False.
     """
     lost = sized(staged(shared_lines(docs.select("doc_id", "text"), min_chars, min_docs), "lost-lines"), 200_000)
     rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
@@ -50,7 +52,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
     kept = F.when(F.col("_lost").isNull(), F.col("_lines")).otherwise(F.filter(
         "_lines", lambda x: ~F.coalesce(F.array_contains("_lost", line_key(x, min_chars)), F.lit(False))))
     df = df.withColumn("_kept", kept)
+    added = {"n_lines": F.size("_lines").cast("long"),
+             "n_dropped": (F.size("_lines") - F.size("_kept")).cast("long")} if counts else {}
     return df.select(
-        *[F.col(f"_row.`{c}`") if c != "text" else F.array_join("_kept", "\n").alias("text") for c in docs.columns],
-        F.size("_lines").cast("long").alias("n_lines"),
-        (F.size("_lines") - F.size("_kept")).cast("long").alias("n_dropped"))
+        *[F.col(f"_row.`{c}`") if c != "text" else F.array_join("_kept", "\n").alias("text") for c in docs.columns if c not in added],
+        *[value.alias(name) for name, value in added.items()])

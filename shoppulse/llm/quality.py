@@ -18,6 +18,7 @@ from shoppulse.llm.common import WHITE_SPACE, white_words
 SYMBOLS = "#*$%&|<>"
 
 # The commonest function words of English, French, German and Spanish.
+STOP_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = ("the of and to in that is was for it with as his on be at by had not are but from or have an they which "
               "you were her she there would their we him been has when who will no more if out so this "
               "de la le les des du et en un une que qui dans pour pas sur est au par avec il ce se son sont ne plus ou "
@@ -63,12 +64,20 @@ def _alike(values: Column, same) -> Column:
                     | F.coalesce(same(x, F.get(values, i + 1)), F.lit(False)))
 
 
-def measured(docs: DataFrame, text: str = "text") -> DataFrame:
+def _has_stop_list(lang: Column, text: Column, word_chars: Column) -> Column:
+    """Whether the stop words can tell anything about a text; without a language, Latin letters decide."""
+    latin = F.length(F.regexp_replace(text, "[^A-Za-z]+", ""))
+    return F.when(lang.isNotNull(), F.lower(F.regexp_extract(lang, "^[A-Za-z]*", 0)).isin(*STOP_LANGUAGES)).otherwise(
+        2 * latin >= word_chars)
+
+
+def measured(docs: DataFrame, text: str = "text", lang: Column | None = None) -> DataFrame:
     """Add a column for each measure that rules can name.
 
     ``docs`` holds the text and columns of other names only.
 
-    A null or empty text has no words; its ratios are 0.
+    A null or empty text has no words; its ratios are 0. A ratio of stop words that is low
+    because there is no list for the text's language is null, which breaks no rule.
 
     Repeated three-word windows are found by sorting: 34 bits of each window's
     hash and its position share one long, equal neighbours are candidates, and
@@ -105,9 +114,12 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         F.lit(0).cast("long"), lambda total, x: total + x)
     df = df.withColumn("n_repeat_words", covered).drop("_sorted")
     ratio = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0))
+    lang = F.lit(None).cast("string") if lang is None else lang
+    # Few texts have a low ratio, so few need a look at their letters.
+    told = (F.col("n_stop") * 20 > F.col("n_words")) | _has_stop_list(lang, body, F.col("word_chars"))
     return df.withColumns({
         "repeat_ratio": ratio("n_repeat_words", "n_words"), "mean_word_length": ratio("word_chars", "n_words"),
-        "symbol_ratio": ratio("n_symbols", "word_chars"), "stop_ratio": ratio("n_stop", "n_words"),
+        "symbol_ratio": ratio("n_symbols", "word_chars"), "stop_ratio": F.when(told, ratio("n_stop", "n_words")),
         "upper_ratio": ratio("n_upper", "word_chars"), "dup_line_ratio": ratio("n_dup_lines", "n_lines")})
 
 
@@ -125,13 +137,17 @@ def broken(rules: tuple[Rule, ...]) -> Column:
     return F.array_compact(F.array(*checks))
 
 
+def _language(docs: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
+
+
 def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = QUALITY_RULES) -> DataFrame:
     """One row per document: its measures, the rules it breaks and the verdict.
 
     Null and empty texts have no words and fail the length rule. Repeated rows are
-    judged one by one; columns other than ``doc_id`` and ``text`` are ignored.
+    judged one by one. A ``lang`` column is used if there is one; others are ignored.
     """
-    df = measured(docs.select("doc_id", "text"))
+    df = measured(docs.select("doc_id", "text", _language(docs).alias("_lang")), lang=F.col("_lang"))
     return df.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (F.size(broken(BASE_RULES)) > 0).alias("base_failed"),
@@ -141,7 +157,8 @@ def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = QUALITY_RULES) ->
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = QUALITY_RULES) -> DataFrame:
     """The documents that break no rule, with their columns unchanged."""
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col("text").alias("_text"))
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col("text").alias("_text"),
+                      _language(docs).alias("_lang"))
     # A filter can't pass the generator, so the measures are not worked out again inside it.
     verdict = F.explode(F.array(F.size(broken(BASE_RULES + rules)) == 0)).alias("_kept")
-    return measured(row, "_text").select("_row", verdict).where("_kept").select("_row.*")
+    return measured(row, "_text", F.col("_lang")).select("_row", verdict).where("_kept").select("_row.*")

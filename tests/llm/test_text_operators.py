@@ -80,6 +80,15 @@ def test_quality_measures(docs, empty, texts):
     assert quality.quality_report(empty).count() == 0
 
 
+def test_texts_without_a_stop_word_list_are_kept(spark):
+    """Sixty different words each, made up for the test, none of them a stop word."""
+    letters = {"ru": "абвгдежзик", "en": "bcdfghjklm", "pt": "bcdfghjklm", None: "αβγδεζηθικ"}
+    text = lambda x: " ".join(x[i // 10] + x[i % 10] + x[3] + x[i % 7] for i in range(60))
+    docs = spark.createDataFrame([(i, text(x), lang) for i, (lang, x) in enumerate(letters.items())], "doc_id long, text string, lang string")
+    assert [r.kept for r in quality.quality_report(docs).orderBy("doc_id").collect()] == [True, False, True, True]
+    assert [r.doc_id for r in quality.keep_good(docs.drop("lang")).orderBy("doc_id").collect()] == [0, 3]
+
+
 def test_shared_lines_leave_all_but_the_last_document(docs, empty, texts):
     key = lambda x: lowered(x.strip(WHITE))
     held = {}
@@ -92,6 +101,9 @@ def test_shared_lines_leave_all_but_the_last_document(docs, empty, texts):
     out = lines.drop_shared_lines(docs)
     assert {r.doc_id: r.text for r in out.collect()} == want and out.columns == [*docs.columns, "n_lines", "n_dropped"]
     assert lines.drop_shared_lines(empty).count() == 0
+    own = docs.withColumnRenamed("_row", "n_lines")
+    assert lines.drop_shared_lines(own).columns == ["doc_id", "text", "n_words", "lang", "n_lines", "n_dropped"]
+    assert {r.n_lines for r in lines.drop_shared_lines(own, counts=False).collect()} == {1}
 
 
 def test_benchmark_windows_are_found(spark, docs, empty, texts):
