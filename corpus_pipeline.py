@@ -23,7 +23,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop lines that three or more documents share from all but one of them."""
-    return lines.drop_shared_lines(docs).select(docs.columns)
+    return lines.drop_shared_lines(docs, counts=False)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
