@@ -128,13 +128,11 @@ def enrich_at_arrival(matched: DataFrame, versions: DataFrame, missing_age: int
     and order); the version with the greatest (arrived_at, partition, offset)
     among those arrived by then is used. Later versions never apply.
     """
-    known = (users_as_of(versions, matched.select("user_id", "as_of").distinct())
-             .withColumn("_found", F.lit(True)))
-    return (matched.join(known, ["user_id", "as_of"], "left")
+    return (users_as_of(versions, matched, "left")
             .withColumnRenamed("gender", "user_gender")
-            .withColumn("user_age", F.when(F.col("_found").isNull(), F.lit(missing_age))
+            .withColumn("user_age", F.when(F.col("since").isNull(), F.lit(missing_age))
                         .otherwise(user_age("dt", F.col("birthday"))))
-            .drop("_found", "birthday"))
+            .drop("since", "birthday"))
 
 
 def sale_detail_at_arrival(lines: DataFrame, orders: DataFrame, versions: DataFrame,

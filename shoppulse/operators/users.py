@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse import schemas
+from shoppulse.session import pin
 
 DIMENSION_COLUMNS = ["id", *[c for c in schemas.USER_FIELDS if c != "id"], "arrived_at"]
 
@@ -35,17 +36,20 @@ def latest_users(users: DataFrame, as_of=None) -> DataFrame:
             .select("id", *[F.col("u")[c].alias(c) for c in rest], F.col("u")["arrived_at"].alias("arrived_at")))
 
 
-def users_as_of(versions: DataFrame, probes: DataFrame) -> DataFrame:
-    """For each (user_id, as_of) probe, the user version current at that instant.
+def users_as_of(versions: DataFrame, probes: DataFrame, how: str = "inner") -> DataFrame:
+    """Each probe (a row with ``user_id`` and ``as_of``) with the user version current at that instant.
 
-    An equi-join on the id with ``arrived_at <= as_of``, then the greatest
-    (arrived_at, partition, offset) per probe; versions per id are few.
+    A version holds from its arrival, ``since``, until the next one of the same user arrives; of
+    versions that arrive at once, the greatest (partition, offset) holds. So a probe meets one
+    version at most, and nothing has to be grouped after the join. With ``how="left"``, probes
+    without a version stay, their ``since`` being null.
     """
-    v = versions.where(usable_user(versions)).select(
-        F.col("id").alias("v_id"), "arrived_at", "topic_partition", "topic_offset", "gender", "user_level",
-        "birthday")
-    joined = probes.join(v, (probes["user_id"] == v["v_id"]) & (v["arrived_at"] <= probes["as_of"]))
-    best = F.max(F.struct("arrived_at", "topic_partition", "topic_offset", "gender", "user_level", "birthday"))
-    return (joined.groupBy("user_id", "as_of").agg(best.alias("b"))
-            .select("user_id", "as_of", F.col("b")["gender"].alias("gender"),
-                    F.col("b")["user_level"].alias("user_level"), F.col("b")["birthday"].alias("birthday")))
+    values = ["gender", "user_level", "birthday"]
+    in_order = Window.partitionBy("id").orderBy("arrived_at", "topic_partition", "topic_offset", *values)
+    # Pinned: a join can split a user with very many probes only if its inputs come straight from a shuffle.
+    spans = pin(versions.where(usable_user(versions) & F.col("arrived_at").isNotNull())
+                .select(F.col("id").alias("_id"), F.col("arrived_at").alias("since"),
+                        F.lead("arrived_at").over(in_order).alias("_until"), *values))
+    current = ((F.col("user_id") == F.col("_id")) & (F.col("since") <= F.col("as_of"))
+               & (F.col("_until").isNull() | (F.col("as_of") < F.col("_until"))))
+    return probes.join(spans, current, how).drop("_id", "_until")

@@ -88,9 +88,10 @@ def user_dimension_stream(spark: SparkSession, topic_path: str, table: str, vers
     rewrite of the dimension.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = orders.parse_users(batch)
-        write_batch(parsed, f"{versions}/run={run_of(batch)}", batch_id)
-        usable = parsed.where(users.usable_user(parsed))
+        parsed, own = orders.parse_users(batch), f"{versions}/run={run_of(batch)}"
+        write_batch(parsed, own, batch_id)
+        stored = spark.read.schema(parsed.schema).parquet(f"{own}/batch_id={batch_id}")
+        usable = stored.where(users.usable_user(stored))
         bucketed = usable.withColumn("id_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
         append_batch(batch, USER_DIMENSION.winners(bucketed), USER_DIMENSION, table, batch_id)
 

@@ -5,6 +5,7 @@ All log bodies, messages and people below are made up for the tests.
 
 import datetime as dt
 import json
+import re
 
 from pyspark.sql import functions as F
 
@@ -192,3 +193,8 @@ def test_renewing_buffer_keeps_chained_early_lines(spark):
     assert got == ["20", "21"]
     strict = sorted(r.order_detail_id for r in sales.sale_detail(ln, o, u).collect())
     assert strict == ["21"]
+
+
+def test_a_start_time_is_read_from_its_text_once(spark):
+    plan = logs.parse_startups(app_logs(spark, ["{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\.ts\b", plan)) == 2  # is it a number, and which

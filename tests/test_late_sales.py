@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 from shoppulse import schemas
+from shoppulse.operators.users import users_as_of
 from shoppulse.streaming.common import run_to_end
 from shoppulse.streaming.sales import read_sale_detail, sale_detail_stream
 
@@ -79,3 +80,18 @@ def test_users_read_late_still_count_if_they_arrived_in_time(spark, tmp_path):
     shop.send("users", (0, 0, 50, {"id": "7", "gender": "F", "birthday": "2004-01-10"}), (0, 1, 120, {"id": "7", "gender": "M"}),
               (0, 2, 121, {"id": "7", "gender": "X"}), (0, 3, 101, {"id": "8", "gender": "M"}))
     assert shop.run("user_gender", "user_age") == [("l1", "M", None), ("l2", None, 0)]
+
+
+def test_a_user_version_holds_until_the_next_one_arrives(spark):
+    at = lambda second: NOON + dt.timedelta(seconds=second)
+    versions = spark.createDataFrame(
+        [("7", at(10), 0, 1, "F", "1", None), ("7", at(20), 0, 2, "M", "1", None), ("7", at(20), 1, 0, "X", "2", None),
+         ("7", at(20), 1, 0, "X", "2", None), ("", at(0), 0, 3, "F", "1", None)],
+        "id string, arrived_at timestamp, topic_partition int, topic_offset bigint, gender string, user_level string, birthday string")
+    probes = spark.createDataFrame([(i, user, at(s)) for i, (user, s) in enumerate(
+        [("7", 9), ("7", 10), ("7", 19), ("7", 20), ("7", 20), ("8", 20), ("", 20), (None, 20)])], "n int, user_id string, as_of timestamp")
+    found = users_as_of(versions, probes, "left")
+    assert sorted((r.n, r.gender) for r in found.collect()) == [
+        (0, None), (1, "F"), (2, "F"), (3, "X"), (4, "X"), (5, None), (6, None), (7, None)]
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert users_as_of(versions, probes).count() == 4
