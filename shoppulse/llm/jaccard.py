op6_near_duplicates: fewer chance comparisons, shingles found once

Symptom: Comparing texts moved 6.2 times as much data for five times the documents (261 MB at 0.1 GB, 1624 MB at 0.5 GB); the whole job took 793 CPU seconds a GB.
Evidence: Pairs that share one shingle by chance grew 7.5 times, and each brought its group counts into joins and cells. Four passes over all or most texts hashed their shingles anew.
Fix: Shingles held by two documents of a batch count as common and sort last; pairs whose sizes rule out a link are dropped before their counts are joined; only documents that share a shingle with a third one and have another of like size in their block meet the others. One pass stores each text's size, prefix and group counts.
Effect: at 0.6 GB of input CPU 889 -> 756 s, shuffle 3.80 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 4.05 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 740 -> 581 MB; at 6 GB of input CPU 9793 -> 7193 s, shuffle 63.94 -> 52.75 GB, spill 6.68 -> 6.42 GB, read 52.57 -> 40.73 GB, longest task 50 -> 55 s, peak JVM execution memory of a task 705 -> 772 MB; with hot keys, at 0.6 GB of input CPU 434 -> 479 s, shuffle 0.43 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.18 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 269 -> 237 MB.

@@ -11,18 +11,19 @@ a point. Points are packed into an R-tree of boxes. The overlap of two sets is a
 most the sum of the smaller counts, so whole boxes and then single points are passed
 over; the pairs left are verified on the sets themselves. Longer sets have more groups,
 or chance alone would fill them alike. Every document is first held against the one
-that names the block; what isn't linked to it meets the block's other documents in
-cells of bounded size, however large the block is. Documents that links already
-connect are not compared again.
+that names the block, if their sizes allow a link. What isn't linked to it meets the
+block's other documents in cells of bounded size, however large the block is. Documents
+that share shingles with the block's first alone, or that none of the others comes near
+in size, are left out there. Documents that links already connect are not compared again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.llm.common import copies, importable, map_batches, sized, staged
@@ -50,14 +51,21 @@ def shingle_sets(texts: pa.Array, n: int = SHINGLE) -> list[np.ndarray]:
 
 
 def _common_shingles(docs: DataFrame, n: int) -> np.ndarray:
-    """The ``COMMON`` shingles that the most documents hold, as far as they repeat within a batch."""
+    """At most ``COMMON`` shingles, those that the most documents hold, as far as they repeat within a batch."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, times = np.unique(np.concatenate(shingle_sets(batch.column(0), n)), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"shingle": found[times > 3].view(np.int64), "n": times[times > 3]})
-
-    top = (map_batches(docs.select("text"), count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "shingle").limit(COMMON).select("shingle").toPandas())
+            yield pa.RecordBatch.from_pydict({"shingle": found[times > 1].view(np.int64), "n": times[times > 1]})
+
+    held = staged(map_batches(docs.select("text"), count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")), "shingle-counts")
+    # The least count is found first, so that no more than these shingles are ever sent to the driver.
+    least, left = None, COMMON
+    for row in held.groupBy("n").agg(F.count("*").alias("shingles")).orderBy(F.desc("n")).toLocalIterator():
+        left -= row["shingles"]
+        if left < 0:
+            break
+        least = row["n"]
+    top = held.where(F.col("n") >= F.lit(least).cast("long")).select("shingle").toPandas()
     return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
@@ -160,6 +168,29 @@ def _links(rest: list[np.ndarray], others: list[np.ndarray], rest_groups: list[i
     return found
 
 
+def _blocks(held: DataFrame) -> DataFrame:
+    """Documents around each shared shingle, from rows of ``doc_id`` and ``shingle``.
+
+    ``block`` is the smallest ``doc_id`` there, ``doc_id`` each other one. ``others`` tells
+    whether they share a shingle with a third document.
+    """
+    shared = (held.groupBy("shingle").agg(F.min("doc_id").alias("block"), F.count("*").alias("n")).where("n > 1")
+              .select("shingle", "block", (F.col("n") > 2).alias("others")))
+    return held.join(shared, "shingle").where("doc_id > block").groupBy("block", "doc_id").agg(F.max("others").alias("others"))
+
+
+def _of_like_size(members: DataFrame, percent: int) -> DataFrame:
+    """Members of blocks that hold another one whose ``n_shingles`` allows a link.
+
+    The next smaller or larger size decides, so only the different sizes of a block are sorted.
+    """
+    size, by_size = F.col("n_shingles"), Window.partitionBy("block").orderBy("n_shingles")
+    sizes = members.groupBy("block", "n_shingles").agg(F.count("*").alias("n")).select(
+        "block", "n_shingles", "n", F.lag(size).over(by_size).alias("smaller"), F.lead(size).over(by_size).alias("larger"))
+    alike = sizes.where((F.col("n") > 1) | (100 * F.col("smaller") >= percent * size) | (100 * size >= percent * F.col("larger")))
+    return members.join(alike, ["block", "n_shingles"], "left_semi")
+
+
 def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable over links.
 
@@ -174,21 +205,27 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
     single = worded.join(sized(again), "doc_id", "left_anti")
     common = _common_shingles(single, n)
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for s in shingle_sets(batch.column(1), n):
-                first = len(s) - (percent * len(s) + 99) // 100 + 1
+            found, prefixes = shingle_sets(batch.column(1), n), []
+            for s, copy in zip(found, batch.column(2).to_pylist()):
+                first = 0 if copy else len(s) - (percent * len(s) + 99) // 100 + 1
                 late = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s if len(common) else np.zeros(len(s), bool)
-                out.append(np.concatenate((s[~late], s[late]))[:first])
-            row = np.repeat(np.arange(len(out)), [len(s) for s in out])
+                prefixes.append(np.concatenate((s[~late], s[late]))[:first])
+            ends = np.cumsum([0, *map(len, prefixes)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row)), pa.array(np.concatenate(out).view(np.int64))], ["doc_id", "shingle"])
-
-    held = staged(map_batches(single, prefixes, "doc_id long, shingle long"), "prefix-shingles")
-    meeting = held.groupBy("shingle").agg(F.min("doc_id").alias("block"))
-    members = staged(held.join(meeting, "shingle").where("doc_id > block")
-                     .select("block", "doc_id").distinct(), "blocks")
+                [batch.column(0), pa.array([len(s) for s in found], pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes).view(np.int64))),
+                 pa.array([packed_counts(group_counts(s)) for s in found], pa.binary())],
+                ["doc_id", "n_shingles", "prefix", "counts"])
+
+    # The shingles of all texts are found once here; copies only have their number counted.
+    marked = docs.join(sized(staged(again.select("doc_id", F.lit(True).alias("copy")).distinct(), "copy-ids")), "doc_id", "left")
+    profiles = staged(map_batches(marked.select("doc_id", "text", F.coalesce("copy", F.lit(False))), profiled,
+                                  "doc_id long, n_shingles long, prefix array<long>, counts binary"), "profiles")
+    sizes = profiles.select("doc_id", "n_shingles")
+    members = staged(_blocks(profiles.select("doc_id", F.explode("prefix").alias("shingle"))).join(sizes, "doc_id"), "blocks")
+    meeting = staged(_of_like_size(members.where("others"), percent).select("block", "doc_id"), "meeting-others")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,45 +233,44 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s.tobytes() for s in found], pa.binary())], ["doc_id", "shingles"])
 
-    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = [packed_counts(group_counts(s)) for s in shingle_sets(batch.column(1), n)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.binary())], ["doc_id", "counts"])
-
-    def only(ids: DataFrame) -> DataFrame:
-        return single.join(sized(staged(ids.distinct(), "ids")), "doc_id", "left_semi")
+    def only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+        return rows.join(sized(staged(ids.distinct(), "ids")), "doc_id", "left_semi")
 
     def sets_of(ids: DataFrame) -> DataFrame:
         """Shingle sets are read anew for the few documents that a bound leaves, never kept for all."""
-        return staged(map_batches(only(ids), packed, "doc_id long, shingles binary"), "shingle-sets")
+        return staged(map_batches(only(single, ids), packed, "doc_id long, shingles binary"), "shingle-sets")
 
     both_ends = lambda pairs: pairs.select("doc_id").union(pairs.select("block"))
-    sketches = staged(map_batches(only(both_ends(members)), sketched, "doc_id long, counts binary"), "sketches")
-
-    def against_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = zip(batch.column("first"), batch.column("shingles"))
-            linked = [_similar(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), percent) for a, b in pairs]
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("doc_id"), pa.array(linked, pa.bool_())],
-                                             ["block", "doc_id", "linked"])
-
-    def near_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = zip(stored_counts(batch.column("first")), stored_counts(batch.column("counts")))
-            enough = pa.array([bool(may_match(a, b, percent)) for a, b in pairs], pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("doc_id"), enough], ["block", "doc_id", "near"])
 
     def with_first(rows: DataFrame, table: DataFrame) -> DataFrame:
         column = table.columns[1]
         firsts = table.select(F.col("doc_id").alias("block"), F.col(column).alias("first"))
         return rows.join(table, "doc_id").join(firsts, "block").select("block", "doc_id", "first", column)
 
-    bounded = staged(map_batches(with_first(members, sketches), near_first, "block long, doc_id long, near boolean"), "first-bounds")
-    near = bounded.where("near").select("block", "doc_id")
-    verified = map_batches(with_first(near, sets_of(both_ends(near))), against_first, "block long, doc_id long, linked boolean")
-    star = staged(verified.unionByName(bounded.where("NOT near").select("block", "doc_id", F.lit(False).alias("linked"))), "first-links")
+    least, most = F.least("first", "n_shingles"), F.greatest("first", "n_shingles")
+    alike = staged(members.join(sizes.toDF("block", "first"), "block").where(100 * least >= percent * most)
+                   .select("block", "doc_id"), "alike-sizes")
+    compared = both_ends(alike).union(meeting.select("doc_id"))
+    sketches = staged(only(profiles.select("doc_id", "counts"), compared), "sketches")
+
+    def pairs_where(test: Callable, batch: pa.RecordBatch, ends: Iterator[tuple]) -> pa.RecordBatch:
+        return batch.select(["block", "doc_id"]).filter(pa.array([bool(test(a, b, percent)) for a, b in ends], pa.bool_()))
+
+    def near_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pairs_where(may_match, batch, zip(stored_counts(batch.column("first")), stored_counts(batch.column("counts"))))
+
+    def against_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = lambda column: (np.frombuffer(x.as_buffer(), np.uint64) for x in column)
+        for batch in batches:
+            yield pairs_where(_similar, batch, zip(of(batch.column("first")), of(batch.column("shingles"))))
 
-    joined = staged(components(star.where("linked").select(F.col("block").alias("a"), F.col("doc_id").alias("b"))), "first-groups")
+    pair = "block long, doc_id long"
+    near = staged(map_batches(with_first(alike, sketches), near_first, pair), "near-first")
+    linked = staged(map_batches(with_first(near, sets_of(both_ends(near))), against_first, pair).distinct(), "first-links")
+    joined = staged(components(linked.select(F.col("block").alias("a"), F.col("doc_id").alias("b"))), "first-groups")
+    star = staged(meeting.join(linked.withColumn("linked", F.lit(True)), ["block", "doc_id"], "left")
+                  .select("block", "doc_id", F.coalesce("linked", F.lit(False)).alias("linked")), "stars")
 
     # Blocks with documents that are not linked to the first: those meet all others, cell by cell.
     sizes = star.groupBy("block").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("apart")).where("n > 1 AND apart > 0")
@@ -281,12 +317,7 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT)
         again.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     groups = components(edges)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in shingle_sets(batch.column(1), n)], pa.int64())], ["doc_id", "n_shingles"])
-
-    return (map_batches(docs, counted, "doc_id long, n_shingles long").join(sized(groups), "doc_id", "left")
+    return (profiles.select("doc_id", "n_shingles").join(sized(groups), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
