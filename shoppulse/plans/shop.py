@@ -41,13 +41,15 @@ def build_shop(spark: SparkSession, logs_path: str, entries_path: str, out: str)
     captured = changes.capture_db_changes(entries)
     captured.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("topic").parquet(f"{out}/changes")
 
-    daily = _write(activity.first_startups(_startups(spark, out)), f"{out}/daily_active", "log_date")
-    _write(activity.startup_rejects(_startups(spark, out)), f"{out}/rejects/startups")
+    # Parsed rows that several tables are made from are stored, so that no message is parsed twice.
+    starts = pin(_startups(spark, out))
+    daily = _write(activity.first_startups(starts), f"{out}/daily_active", "log_date")
+    _write(activity.startup_rejects(starts), f"{out}/rejects/startups")
     actions = pin(alerts.usable_action_logs(logs.parse_action_logs(_routed(spark, out, "ACTIONS_LOG"))))
     raised = _write(alerts.shared_device_alerts(actions), f"{out}/alerts", "alert_date")
 
-    parsed = orders.parse_orders(_messages(spark, out, "ORDER_INFO"))
-    buyers = orders.parse_users(_messages(spark, out, "USER_INFO"))
+    parsed = pin(orders.parse_orders(_messages(spark, out, "ORDER_INFO")))
+    buyers = pin(orders.parse_users(_messages(spark, out, "USER_INFO")))
     value = _write(orders.hourly_order_value(parsed), f"{out}/order_value", "create_date")
     sold = _write(sales.sale_detail(orders.parse_order_lines(_messages(spark, out, "ORDER_DETAIL")), parsed,
                                     users.latest_users(buyers)), f"{out}/sales", "dt")

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shoppulse.operators import logs
 from shoppulse.plans import catalog, jobs
 from tests.conftest import data_dir
 
@@ -46,3 +47,12 @@ def test_topic_audits_never_read_payloads(spark, small):
     text = plan_text(catalog.offset_ranges(spark, small))
     schemas = [line for line in text.splitlines() if "ReadSchema" in line]
     assert schemas and not any("value" in line for line in schemas)
+
+
+def test_rejected_logs_have_their_keys_read_once(spark):
+    # Bodies made up for the test: good, without a topic, cut off, missing; the last log comes twice.
+    rows = [(1, '{"start":null}'), (2, '{"other":1}'), (3, '{"start":'), (4, None), (4, None)]
+    found = logs.log_rejects(spark.createDataFrame(rows, "log_id long, body string").withColumn("received_at", F.current_timestamp()))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("jsonObjectKeys") == 1
+    assert sorted((r.log_id, r.reason) for r in found.collect()) == [
+        (2, "no_topic"), (3, "malformed"), (4, "malformed"), (4, "malformed")]
